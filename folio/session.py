@@ -61,3 +61,21 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Serialise this package's functions and classes by value into Python tasks.
+
+    Python kernels (the encoder, the blocked vector kernel, the rate-limit
+    recurrence) then run on executors where the package is not installed.
+    """
+    import folio
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    try:
+        cloudpickle.register_pickle_by_value(folio)
+    except ValueError:
+        pass
