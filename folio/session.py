@@ -8,7 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def get_session(master: str | None = None, app_name: str = "folio", shuffle_partitions: int | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None,
+    app_name: str = "folio",
+    shuffle_partitions: int | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
     """Return a SparkSession with the settings the jobs assume.
 
     UTC session time zone (request logs are UTC), adaptive execution with skew
@@ -26,6 +31,8 @@ def get_session(master: str | None = None, app_name: str = "folio", shuffle_part
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
@@ -79,3 +86,14 @@ def ship_code() -> None:
         cloudpickle.register_pickle_by_value(folio)
     except ValueError:
         pass
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The data goes to the shared ``spark.checkpoint.dir`` folder, so it
+    survives the loss of any executor, and later plans that reuse it stay
+    small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
