@@ -64,3 +64,60 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     from folio.operators import collaborative
 
     return collaborative.user_item_matrix(tables.ratings(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the ratings cleaning, used to test the jobs above.
+CLEAN_RATINGS_CTE = """
+valid AS (
+  SELECT * FROM book_ratings
+  WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0 AND rating <= 10
+),
+clean AS (
+  SELECT seq, user_id, isbn, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, isbn ORDER BY seq DESC) AS rn FROM valid
+  ) WHERE rn = 1
+)"""
+
+CLEAN_RATINGS_SQL = f"WITH {CLEAN_RATINGS_CTE} SELECT seq, user_id, isbn, rating FROM clean"
+
+ACTIVE_RATINGS_CTE = CLEAN_RATINGS_CTE + """,
+active AS (
+  SELECT * FROM clean
+  WHERE user_id IN (SELECT user_id FROM clean GROUP BY user_id HAVING count(*) >= 200)
+    AND isbn IN (SELECT isbn FROM clean GROUP BY isbn HAVING count(*) >= 50)
+)"""
+
+ACTIVE_RATINGS_SQL = f"WITH {ACTIVE_RATINGS_CTE} SELECT seq, user_id, isbn, rating FROM active"
+
+ATTACH_CATALOG_SQL = f"""WITH {CLEAN_RATINGS_CTE}
+SELECT c.seq, b.seq AS book_seq, c.user_id, c.isbn, c.rating, b.title, b.author
+FROM clean c JOIN books b ON c.isbn = b.isbn"""
+
+USER_ITEM_MATRIX_SQL = """
+SELECT user_id, isbn, avg(rating) AS rating, count(*) AS n_rows
+FROM book_ratings
+WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0 AND rating <= 10
+GROUP BY user_id, isbn"""
+
+TITLE_COVERS_SQL = """
+SELECT title, CASE WHEN image_url IS NULL OR image_url = '' THEN NULL ELSE image_url END AS image_url, seq
+FROM (
+  SELECT title, image_url, seq, row_number() OVER (PARTITION BY title ORDER BY seq) AS rn
+  FROM books WHERE title IS NOT NULL
+) WHERE rn = 1"""
+
+FILTER_CASCADE_SQL = """
+WITH users AS (SELECT user_id FROM book_ratings GROUP BY user_id HAVING count(*) > 200),
+joined AS (
+  SELECT r.user_id, b.title, r.isbn, r.rating, r.seq, b.seq AS book_seq
+  FROM book_ratings r JOIN books b ON r.isbn = b.isbn
+  WHERE r.user_id IN (SELECT user_id FROM users) AND b.title IS NOT NULL
+),
+titles AS (
+  SELECT title FROM joined GROUP BY title
+  HAVING count(*) FILTER (WHERE rating IS NOT NULL AND NOT isnan(rating)) >= 50
+)
+SELECT user_id, title, isbn, rating, seq, book_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, title ORDER BY seq, book_seq) AS rn
+  FROM joined WHERE title IN (SELECT title FROM titles)
+) WHERE rn = 1"""
