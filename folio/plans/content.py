@@ -173,3 +173,127 @@ def answer_content(reqs: DataFrame, content: DataFrame, model: tfidf.TfidfModel)
         F.lit(None).cast("int").alias("published_year"),
     )
     return hits.unionByName(misses)
+
+
+# Reference SQL (DuckDB) for the content jobs.
+ITEM_TEXT_CTE = """
+docs AS (
+  SELECT book_id, concat_ws(chr(10) || ' ',
+    'Title: ' || title,
+    'Authors: ' || authors,
+    'Description: ' || substring(description, 1, 1000),
+    'Categories: ' || categories,
+    'Published Year: ' || CAST(published_year AS BIGINT),
+    'Average Rating: ' || CASE WHEN isnan(average_rating) THEN NULL ELSE CAST(average_rating AS VARCHAR) END,
+    'Num Pages: ' || CAST(num_pages AS BIGINT)) AS text
+  FROM content_books
+)"""
+
+ITEM_TEXT_SQL = f"WITH {ITEM_TEXT_CTE} SELECT book_id, text FROM docs"
+
+TFIDF_CTE = ITEM_TEXT_CTE + r""",
+toks AS (SELECT book_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS t FROM docs),
+terms AS (
+  SELECT book_id, unnest(t) AS term FROM toks
+  UNION ALL
+  SELECT book_id, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) AS term FROM toks WHERE len(t) >= 2
+),
+tf AS (SELECT book_id, term, count(*) AS tf FROM terms GROUP BY book_id, term),
+n AS (SELECT count(*) AS n FROM content_books),
+vocab AS (
+  SELECT term, count(*) AS df, sum(tf) AS total_tf, ln((1.0 + (SELECT n FROM n)) / (1.0 + count(*))) + 1.0 AS idf
+  FROM tf GROUP BY term
+  HAVING count(*) >= 2 AND count(*) <= 0.8 * (SELECT n FROM n)
+  ORDER BY total_tf DESC, term LIMIT 5000
+),
+raw AS (SELECT tf.book_id, tf.term, tf.tf * v.idf AS w FROM tf JOIN vocab v ON v.term = tf.term),
+post AS (SELECT book_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY book_id)) AS weight FROM raw)"""
+
+FIT_TFIDF_SQL = f"WITH {TFIDF_CTE} SELECT term, df, total_tf, idf FROM vocab"
+
+TRANSFORM_TFIDF_SQL = f"WITH {TFIDF_CTE} SELECT book_id, term, weight FROM post WHERE weight > 0"
+
+SIMILAR_BY_TEXT_SQL = f"""WITH {TFIDF_CTE},
+d AS (SELECT a.book_id, b.book_id AS other_book_id, sum(a.weight * b.weight) AS s
+      FROM post a JOIN post b ON a.term = b.term AND a.book_id <> b.book_id GROUP BY 1, 2),
+allpairs AS (
+  SELECT a.book_id, b.book_id AS other_book_id, coalesce(d.s, 0.0) AS similarity_score
+  FROM content_books a JOIN content_books b ON a.book_id <> b.book_id
+  LEFT JOIN d ON d.book_id = a.book_id AND d.other_book_id = b.book_id
+)
+SELECT p.book_id, p.rank, p.other_book_id, p.similarity_score, c.title, c.authors, c.categories FROM (
+  SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(similarity_score, 6) DESC, other_book_id) AS rank FROM allpairs
+) p JOIN content_books c ON c.book_id = p.other_book_id WHERE p.rank <= 10"""
+
+CONTENT_STATS_SQL = f"""WITH {TFIDF_CTE}
+SELECT (SELECT count(*) FROM content_books) AS n_books, 'tfidf' AS method,
+       (SELECT count(*) FROM vocab) AS dimension, (SELECT avg(length(text)) FROM docs) AS avg_text_length"""
+
+PREFERENCE_TEXT_SQL = """
+SELECT request_id, concat_ws(chr(10) || ' ',
+  'Categories: ' || array_to_string(preferences.genres, ', '),
+  'Authors: ' || array_to_string(preferences.authors, ', '),
+  'Keywords: ' || array_to_string(preferences.keywords, ', '),
+  'Description: ' || preferences.description) AS preference_text
+FROM rec_requests WHERE preferences IS NOT NULL"""
+
+KEYWORD_SEARCH_SQL = """
+WITH reqs AS (
+  SELECT request_id, lower(trim(query)) AS q, coalesce(k, 20) AS k FROM rec_requests
+  WHERE kind = 'search' AND query IS NOT NULL AND trim(query) <> '' AND length(trim(query)) <= 1000
+    AND (k IS NULL OR k BETWEEN 1 AND 100)
+),
+scored AS (
+  SELECT r.request_id, r.k, c.book_id,
+    (CASE WHEN coalesce(contains(lower(c.title), r.q), false) THEN 3 ELSE 0 END
+   + CASE WHEN coalesce(contains(lower(c.authors), r.q), false) THEN 2 ELSE 0 END
+   + CASE WHEN coalesce(contains(lower(c.categories), r.q), false) THEN 2 ELSE 0 END
+   + CASE WHEN coalesce(contains(lower(c.description), r.q), false) THEN 1 ELSE 0 END)::DOUBLE AS relevance_score
+  FROM reqs r CROSS JOIN content_books c
+)
+SELECT request_id, rank, book_id, relevance_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY relevance_score DESC, book_id) AS rank
+  FROM scored WHERE relevance_score > 0
+) WHERE rank <= k"""
+
+POPULAR_CONTENT_SQL = """
+WITH med AS (
+  SELECT median(CASE WHEN isnan(average_rating) THEN NULL ELSE average_rating END) AS ar,
+         median(ratings_count::DOUBLE) AS rc FROM content_books
+),
+s AS (
+  SELECT book_id, coalesce(CASE WHEN isnan(average_rating) THEN NULL ELSE average_rating END, (SELECT ar FROM med))
+         * ln(1 + coalesce(ratings_count::DOUBLE, (SELECT rc FROM med))) AS similarity_score
+  FROM content_books
+)
+SELECT rank, book_id, similarity_score FROM (
+  SELECT *, row_number() OVER (ORDER BY round(similarity_score, 6) DESC, book_id) AS rank FROM s
+) WHERE rank <= 20"""
+
+ITEM_DETAILS_SQL = """
+SELECT r.request_id, r.book_id, c.book_id IS NOT NULL AS found, c.title, c.authors, c.categories, c.description,
+       c.published_year, CASE WHEN isnan(c.average_rating) THEN NULL ELSE c.average_rating END AS average_rating,
+       c.num_pages, c.ratings_count, c.isbn13, c.isbn10
+FROM rec_requests r LEFT JOIN content_books c ON c.book_id = r.book_id
+WHERE r.kind = 'details' AND r.book_id IS NOT NULL"""
+
+RESOLVE_TITLES_SQL = """
+WITH q AS (SELECT request_id, lower(trim(title)) AS q FROM rec_requests
+           WHERE kind = 'similar' AND title IS NOT NULL AND trim(title) <> '')
+SELECT q.request_id, min(c.book_id) AS book_id, count(c.book_id) AS n_matches
+FROM q LEFT JOIN content_books c ON c.title IS NOT NULL AND contains(lower(c.title), q.q)
+GROUP BY q.request_id"""
+
+CONTENT_FEATURES_SQL = """
+WITH c AS (
+  SELECT book_id, CASE WHEN isnan(average_rating) THEN NULL ELSE average_rating END AS ar,
+         num_pages::DOUBLE AS np, ratings_count::DOUBLE AS rc, published_year FROM content_books
+),
+s AS (SELECT median(ar) AS mar, min(ar) AS lar, max(ar) AS har, median(np) AS mnp, min(np) AS lnp, max(np) AS hnp,
+             median(rc) AS mrc, min(rc) AS lrc, max(rc) AS hrc FROM c)
+SELECT book_id,
+  CASE WHEN har = lar THEN 0.0 ELSE (coalesce(ar, mar) - lar) / (har - lar) END AS average_rating_normalized,
+  CASE WHEN hnp = lnp THEN 0.0 ELSE (coalesce(np, mnp) - lnp) / (hnp - lnp) END AS num_pages_normalized,
+  CASE WHEN hrc = lrc THEN 0.0 ELSE (coalesce(rc, mrc) - lrc) / (hrc - lrc) END AS ratings_count_normalized,
+  (floor(published_year / 10) * 10)::INTEGER AS decade
+FROM c, s"""

@@ -94,3 +94,56 @@ def ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and failed rules of every recommendation request."""
     return validation.validate_requests(tables.requests(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the summaries and record checks.
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS x FROM content_books)"""
+    for c in CONTENT_NUMERIC
+)
+
+IQR_OUTLIERS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+  (SELECT count(*) FROM content_books WHERE {c}::DOUBLE < q1 - 1.5 * (q3 - q1) OR {c}::DOUBLE > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+      FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS x FROM content_books))"""
+    for c in CONTENT_NUMERIC
+)
+
+TEXT_REPORT_SQL = """
+SELECT count(*) AS n_texts,
+  count(*) FILTER (WHERE description IS NULL OR description = '') AS n_missing,
+  avg(length(description)) FILTER (WHERE description <> '') AS mean_length,
+  min(length(description)) FILTER (WHERE description <> '') AS min_length,
+  max(length(description)) FILTER (WHERE description <> '') AS max_length,
+  stddev_pop(length(description)) FILTER (WHERE description <> '') AS std_length,
+  list_filter([CASE WHEN min(length(description)) FILTER (WHERE description <> '') < 10 THEN 'short_texts' END,
+               CASE WHEN max(length(description)) FILTER (WHERE description <> '') > 5000 THEN 'long_texts' END],
+              lambda x: x IS NOT NULL) AS warnings
+FROM content_books"""
+
+RATING_DISTRIBUTIONS_SQL = """
+SELECT 'rating' AS dimension, r AS rating, NULL AS user_id, NULL AS isbn, count(*) AS n
+FROM (SELECT CASE WHEN isnan(rating) THEN NULL ELSE rating END AS r FROM book_ratings) WHERE r IS NOT NULL GROUP BY r
+UNION ALL
+SELECT 'user_id', NULL, user_id, NULL, count(*) FROM book_ratings WHERE user_id IS NOT NULL GROUP BY user_id
+UNION ALL
+SELECT 'isbn', NULL, NULL, isbn, count(*) FROM book_ratings WHERE isbn IS NOT NULL GROUP BY isbn"""
+
+VALIDATE_USER_ROWS_SQL = """
+SELECT user_id, trim(user_id) AS user_id_clean, age,
+  list_filter([CASE WHEN user_id IS NULL OR trim(user_id) = '' THEN 'user_id' END,
+               CASE WHEN age IS NOT NULL AND (age < 13 OR age > 120) THEN 'age' END], lambda x: x IS NOT NULL) AS violations,
+  NOT ((user_id IS NULL OR trim(user_id) = '') OR (age IS NOT NULL AND (age < 13 OR age > 120))) AS valid
+FROM readers"""
+
+CATEGORICAL_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+  SELECT '{c}' AS column_name, row_number() OVER (ORDER BY n DESC, value) AS rank, value, n,
+         count(*) OVER () AS n_distinct, first(value) OVER (ORDER BY n DESC, value) AS mode
+  FROM (SELECT {c} AS value, count(*) AS n FROM content_books WHERE {c} IS NOT NULL GROUP BY {c})
+) WHERE rank <= 5"""
+    for c in CONTENT_TEXT
+)

@@ -24,3 +24,21 @@ def endpoint_metrics(spark: SparkSession, data_dir: str, last_n: int = 1000) ->
     """Per-endpoint request counts and recent mean response time, plus the total."""
     events = requestlog.distinct_events(tables.api_log(spark, data_dir))
     return requestlog.endpoint_metrics(events, last_n)
+
+
+# Reference SQL (DuckDB) of the endpoint metrics.
+ENDPOINT_METRICS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM api_log),
+recent AS (
+  SELECT endpoint, response_time,
+         row_number() OVER (PARTITION BY endpoint ORDER BY ts DESC, event_id DESC) AS rn FROM ev
+),
+per AS (
+  SELECT e.endpoint, e.n AS request_count, a.avg_response_time FROM
+    (SELECT endpoint, count(*) AS n FROM ev GROUP BY endpoint) e
+    LEFT JOIN (SELECT endpoint, avg(response_time) AS avg_response_time FROM recent WHERE rn <= 1000 GROUP BY endpoint) a
+    ON a.endpoint = e.endpoint
+)
+SELECT endpoint, request_count, avg_response_time FROM per
+UNION ALL
+SELECT NULL, (SELECT count(*) FROM ev), NULL"""

@@ -7,6 +7,7 @@ import os
 import sys
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -59,8 +60,10 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):

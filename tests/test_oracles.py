@@ -36,3 +36,36 @@ def test_matches_reference_sql(spark, name, job, sql, scale):
 
     folder = data_dir(scale)
     assert_same(job(spark, folder), sql, folder)
+
+MORE_CASES = [
+    ("item_text", content.item_text, content.ITEM_TEXT_SQL),
+    ("fit_tfidf", content.fit_tfidf, content.FIT_TFIDF_SQL),
+    ("transform_tfidf", content.transform_tfidf, content.TRANSFORM_TFIDF_SQL),
+    ("similar_by_text", content.similar_by_text, content.SIMILAR_BY_TEXT_SQL),
+    ("content_stats", content.content_stats, content.CONTENT_STATS_SQL),
+    ("preference_text", content.preference_text, content.PREFERENCE_TEXT_SQL),
+    ("keyword_search", content.keyword_search, content.KEYWORD_SEARCH_SQL),
+    ("popular_content", content.popular_content, content.POPULAR_CONTENT_SQL),
+    ("item_details", content.item_details, content.ITEM_DETAILS_SQL),
+    ("resolve_titles", content.resolve_titles, content.RESOLVE_TITLES_SQL),
+    ("content_features", content.content_features, content.CONTENT_FEATURES_SQL),
+    ("similar_by_embedding", vectors.similar_by_embedding, vectors.SIMILAR_BY_EMBEDDING_SQL),
+    ("score_vector_pairs", vectors.score_vector_pairs, vectors.SCORE_VECTOR_PAIRS_SQL),
+    ("vector_search", vectors.vector_search, vectors.VECTOR_SEARCH_SQL),
+    ("endpoint_metrics", requestlog.endpoint_metrics, requestlog.ENDPOINT_METRICS_SQL),
+    ("numeric_summary", quality.numeric_summary, quality.NUMERIC_SUMMARY_SQL),
+    ("iqr_outliers", quality.iqr_outliers, quality.IQR_OUTLIERS_SQL),
+    ("text_report", quality.text_report, quality.TEXT_REPORT_SQL),
+    ("rating_distributions", quality.rating_distributions, quality.RATING_DISTRIBUTIONS_SQL),
+    ("validate_user_rows", quality.validate_user_rows, quality.VALIDATE_USER_ROWS_SQL),
+    ("categorical_summary", quality.categorical_summary, quality.CATEGORICAL_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_content_and_quality_match_reference_sql(spark, name, job, sql, scale):
+    from tests.conftest import data_dir
+
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), sql, folder)
