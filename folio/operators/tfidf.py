@@ -25,6 +25,8 @@ from folio.operators import pairs
 from folio.operators.ranking import desc_score, top_k
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# Largest vocabulary of the presets; sets the block size of the text kernel.
+MAX_DIM = 10000
 
 
 @dataclass(frozen=True)
@@ -44,24 +46,31 @@ PRESETS = {
 }
 
 
-def terms(text: Column, stop_words: Sequence[str] | None = None) -> Column:
-    """Array of unigrams followed by bigrams of consecutive kept tokens."""
-    toks = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+def tokens(text: Column) -> Column:
+    """Lower-cased tokens: maximal runs of two or more letters, digits or underscores."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def term_rows(docs: DataFrame, id_col: str, text_col: str, stop_words: Sequence[str] | None = None) -> DataFrame:
+    """(id, term) rows: every kept token and every bigram of consecutive kept tokens.
+
+    Documents are repartitioned by id once; tokens are exploded with their
+    positions, stop words are dropped, and each bigram pairs a token with the
+    next kept one (``lead`` over the document's positions), so bigrams span
+    removed words.  The window reuses the id partitioning: no further shuffle.
+    """
+    by_doc = docs.select(id_col, text_col).repartition(id_col)
+    toks = by_doc.select(id_col, F.posexplode(tokens(F.col(text_col))).alias("_pos", "_tok"))
     if stop_words:
-        stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-        toks = F.filter(toks, lambda t: ~F.array_contains(stop, t))
-    bigrams = F.when(
-        F.size(toks) >= 2,
-        F.transform(F.sequence(F.lit(1), F.size(toks) - 1), lambda i: F.concat(toks[i - 1], F.lit(" "), toks[i])),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(toks, bigrams)
+        toks = toks.filter(~F.col("_tok").isin(sorted(set(stop_words))))
+    nxt = toks.withColumn("_next", F.lead("_tok").over(Window.partitionBy(id_col).orderBy("_pos")))
+    both = nxt.select(id_col, F.explode(F.array(F.col("_tok"), F.concat(F.col("_tok"), F.lit(" "), F.col("_next")))).alias("term"))
+    return both.filter(F.col("term").isNotNull())
 
 
 def term_counts(docs: DataFrame, id_col: str, text_col: str, stop_words: Sequence[str] | None = None) -> DataFrame:
-    """(id, term, tf) for every document, computed per document after one shuffle by id."""
-    by_doc = docs.select(id_col, text_col).repartition(id_col)
-    exploded = by_doc.select(id_col, F.explode(terms(F.col(text_col), stop_words)).alias("term"))
-    return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(id, term, tf) for every document; counted within the id partitioning."""
+    return term_rows(docs, id_col, text_col, stop_words).groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def fit_vocabulary(
@@ -140,39 +149,66 @@ def smallest_ids(ids: DataFrame, col: str, n: int) -> Column:
     return ids.select(col).orderBy(F.col(col).asc()).limit(n).agg(F.collect_list(col)).scalar()
 
 
+def sparse_rows(postings: DataFrame, vocabulary: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """One row per id with its postings as ``idx`` / ``val`` arrays over the vocabulary.
+
+    Term indexes come from the vocabulary sorted by term (at most
+    ``max_features`` rows, broadcast); ids without postings get empty arrays.
+    """
+    index = vocabulary.select("term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("_i"))
+    per_id = postings.join(F.broadcast(index), "term").groupBy(id_col).agg(
+        F.collect_list(F.struct("_i", "weight")).alias("_p")
+    )
+    full = ids.select(id_col).distinct().join(per_id, id_col, "left")
+    p = F.coalesce(F.col("_p"), F.array().cast("array<struct<_i:int,weight:double>>"))
+    return full.select(
+        id_col,
+        F.transform(p, lambda e: e["_i"]).alias("idx"),
+        F.transform(p, lambda e: e["weight"]).alias("val"),
+    )
+
+
 def similar_by_text(
     postings: DataFrame,
     ids: DataFrame,
     k: int = 10,
     seeds: DataFrame | None = None,
-    pad: bool = True,
+    vocabulary: DataFrame | None = None,
     id_col: str = "book_id",
     other_col: str = "other_book_id",
 ) -> DataFrame:
     """For each (seed) document, the k most similar others by cosine of unit postings.
 
-    Zero scores pad short lists with the smallest ids.  ``ids`` lists every
-    document (including those without postings).
+    Every other document is a candidate, zero scores included; ``ids`` lists
+    all documents (including those without postings).  The exact all-pairs
+    scores come from the blocked sparse inner-product kernel.
     """
-    dot = pairs.pair_dot(postings, "term", id_col, "weight", left_items=seeds, left_name=id_col, right_name=other_col)
-    edges = pairs.mirror(dot, id_col, other_col) if seeds is None else dot
-    edges = edges.withColumnRenamed("dot", "similarity_score")
-    order = [desc_score("similarity_score"), F.col(other_col).asc()]
-    best = top_k(edges, id_col, order, k, rank_col="_r").drop("_r")
-    if pad:
-        seed_ids = ids.select(id_col) if seeds is None else seeds.select(F.col(seeds.columns[0]).alias(id_col))
-        smallest = smallest_ids(ids, id_col, k + 1)
-        padding = seed_ids.distinct().select(id_col, F.explode(smallest).alias(other_col)).filter(
-            F.col(id_col) != F.col(other_col)
-        ).withColumn("similarity_score", F.lit(0.0))
-        best = best.unionByName(padding).groupBy(id_col, other_col).agg(F.max("similarity_score").alias("similarity_score"))
-    return top_k(best, id_col, order, k).select(id_col, "rank", other_col, "similarity_score")
+    from folio.operators.vectors import sparse_inner_product_topk
+
+    vocab = vocabulary if vocabulary is not None else postings.select("term").distinct()
+    rows = sparse_rows(postings, vocab, ids, id_col)
+    n_ids = ids.count()
+    seed_ids = None if seeds is None else seeds.select(F.col(seeds.columns[0]).alias(id_col)).distinct()
+    queries = rows if seed_ids is None else rows.join(seed_ids, id_col, "left_semi")
+    res = sparse_inner_product_topk(
+        queries.withColumnRenamed(id_col, "_q"),
+        rows.withColumnRenamed(id_col, "_c"),
+        k,
+        MAX_DIM,
+        "_q",
+        "_c",
+        exclude_self=True,
+        n_queries=n_ids if seed_ids is None else seed_ids.count(),
+        n_candidates=n_ids,
+    )
+    return res.select(F.col("_q").alias(id_col), "rank", F.col("_c").alias(other_col), F.col("score").alias("similarity_score"))
 
 
 def score_queries(
     query_postings: DataFrame,
     doc_postings: DataFrame,
     doc_ids: DataFrame,
+    vocabulary: DataFrame,
     k: int | str = 10,
     query_col: str = "request_id",
     id_col: str = "book_id",
@@ -180,27 +216,26 @@ def score_queries(
 ) -> DataFrame:
     """Rank documents for each query by the dot product of unit postings.
 
-    Every document is a candidate: zero scores pad each list with the
-    smallest ids.  ``queries`` lists every query (with its ``k`` when ``k``
-    names a column), including queries without vocabulary terms.
+    Every document is a candidate, zero scores included.  ``queries`` lists
+    every query (with its ``k`` when ``k`` names a column), including queries
+    without vocabulary terms.
     """
-    dot = pairs.pair_dot(
-        query_postings,
-        "term",
-        query_col,
-        "weight",
-        left_name=query_col,
-        right_name=id_col,
-        right_cells=doc_postings,
-        right_item=id_col,
-    )
-    scored = dot.withColumnRenamed("dot", "similarity_score")
-    order = [desc_score("similarity_score"), F.col(id_col).asc()]
-    best = top_k(scored, query_col, order, 100 if isinstance(k, str) else k, rank_col="_r").drop("_r")
+    from folio.operators.vectors import sparse_inner_product_topk
+
     qs = queries if queries is not None else query_postings.select(query_col).distinct()
-    smallest = smallest_ids(doc_ids, id_col, 100 if isinstance(k, str) else k)
-    padding = qs.select(query_col, F.explode(smallest).alias(id_col)).withColumn("similarity_score", F.lit(0.0))
-    best = best.unionByName(padding).groupBy(query_col, id_col).agg(F.max("similarity_score").alias("similarity_score"))
+    qrows = sparse_rows(query_postings, vocabulary, qs, query_col)
+    drows = sparse_rows(doc_postings, vocabulary, doc_ids, id_col)
+    limit = 100 if isinstance(k, str) else k
+    res = sparse_inner_product_topk(
+        qrows.withColumnRenamed(query_col, "_q"),
+        drows.withColumnRenamed(id_col, "_c"),
+        limit,
+        MAX_DIM,
+        "_q",
+        "_c",
+        n_queries=qs.count(),
+        n_candidates=doc_ids.count(),
+    ).select(F.col("_q").alias(query_col), "rank", F.col("_c").alias(id_col), F.col("score").alias("similarity_score"))
     if isinstance(k, str):
-        best = best.join(qs.select(query_col, k), query_col)
-    return top_k(best, query_col, order, k).select(query_col, "rank", id_col, "similarity_score")
+        res = res.join(qs.select(query_col, k), query_col).filter(F.col("rank") <= F.col(k)).drop(k)
+    return res

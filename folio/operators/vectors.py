@@ -1,14 +1,15 @@
-"""Exact nearest-neighbour search and pair scoring over dense vectors.
+"""Exact nearest-neighbour search and pair scoring over dense and sparse vectors.
 
 Exact k-NN has no index to prune with, so every query must meet every
 candidate.  The work is blocked: queries and candidates are hashed into
 blocks of about ``block_rows`` vectors, each query row is replicated to every
 candidate block and each candidate row to every query block, and one
-``applyInPandas`` call per block pair computes the distance matrix with NumPy
+``applyInPandas`` call per block pair computes the score matrix with NumPy
 and keeps the k best per query.  A final window keeps the global k best per
 query over all its blocks (a partial ``WindowGroupLimit`` runs before that
 shuffle).  No task ever holds more than two blocks, and nothing is collected
-to the driver.
+to the driver.  Because every candidate is scored, zero-score candidates
+take part in the ranking with no padding step.
 """
 
 from __future__ import annotations
@@ -18,105 +19,199 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-
-from folio.session import ship_code
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.functions import vectors as vec_fn
 from folio.operators.ranking import asc_score, top_k
+from folio.session import ship_code
 
 DEFAULT_BLOCK_ROWS = 2048
+_EMPTY = {"qid": "int64", "cid": "int64", "score": "float64"}
+
+
+def _empty() -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in _EMPTY.items()})
+
+
+def _select_best(scores: np.ndarray, qids: np.ndarray, cids: np.ndarray, k: int, exclude_self: bool, ascending: bool) -> pd.DataFrame:
+    """Best k candidates per query row: rounded score, then candidate id."""
+    out_q, out_c, out_s = [], [], []
+    for i, qid in enumerate(qids):
+        row = scores[i]
+        idx = np.nonzero(cids != qid)[0] if exclude_self else np.arange(len(cids))
+        if len(idx) == 0:
+            continue
+        r = np.round(row[idx], 6)
+        key = r if ascending else -r
+        if len(idx) > k:
+            kth = np.partition(key, k - 1)[k - 1]
+            keep = key <= kth
+            idx, key = idx[keep], key[keep]
+        order = np.lexsort((cids[idx], key))[:k]
+        sel = idx[order]
+        out_q.append(np.full(len(sel), qid, dtype=np.int64))
+        out_c.append(cids[sel])
+        out_s.append(row[sel])
+    if not out_q:
+        return _empty()
+    return pd.DataFrame({"qid": np.concatenate(out_q), "cid": np.concatenate(out_c), "score": np.concatenate(out_s)})
+
+
+def _l2_kernel(k: int, exclude_self: bool):
+    """Squared L2 distances of dense vectors, smallest k per query."""
 
-
-def _local_topk(k: int, exclude_self: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_side"] == 0]
-        c = pdf[pdf["_side"] == 1]
-        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"), "distance": pd.Series([], dtype="float64")})
+        q, c = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
         if q.empty or c.empty:
-            return empty
+            return _empty()
         qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
         cv = np.stack(c["vec"].to_numpy()).astype(np.float64)
-        qids = q["id"].to_numpy(dtype=np.int64)
-        cids = c["id"].to_numpy(dtype=np.int64)
-        out_q, out_c, out_d = [], [], []
-        # Row chunks keep the (rows × candidates × dim) difference tensor small.
+        qids, cids = q["id"].to_numpy(dtype=np.int64), c["id"].to_numpy(dtype=np.int64)
+        parts = []
         step = max(1, 8_000_000 // max(1, len(cids) * qv.shape[1]))
         for s in range(0, len(qids), step):
-            qa = qv[s : s + step]
-            d = ((qa[:, None, :] - cv[None, :, :]) ** 2).sum(axis=2)
-            for i, qid in enumerate(qids[s : s + step]):
-                row = d[i]
-                mask = cids != qid if exclude_self else np.ones(len(cids), dtype=bool)
-                idx = np.nonzero(mask)[0]
-                if len(idx) == 0:
-                    continue
-                r = np.round(row[idx], 6)
-                if len(idx) > k:
-                    kth = np.partition(r, k - 1)[k - 1]
-                    keep = r <= kth
-                    idx, r = idx[keep], r[keep]
-                order = np.lexsort((cids[idx], r))[:k]
-                sel = idx[order]
-                out_q.append(np.full(len(sel), qid, dtype=np.int64))
-                out_c.append(cids[sel])
-                out_d.append(row[sel])
-        if not out_q:
-            return empty
-        return pd.DataFrame({"qid": np.concatenate(out_q), "cid": np.concatenate(out_c), "distance": np.concatenate(out_d)})
+            d = ((qv[s : s + step, None, :] - cv[None, :, :]) ** 2).sum(axis=2)
+            parts.append(_select_best(d, qids[s : s + step], cids, k, exclude_self, ascending=True))
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
 
-def knn(
+def _dot_kernel(k: int, exclude_self: bool):
+    """Inner products of sparse vectors (index and value arrays), largest k per query."""
+
+    def dense(idx, val, n, dim):
+        m = np.zeros((n, dim), dtype=np.float64)
+        for r, (ix, vx) in enumerate(zip(idx, val)):
+            if ix is not None and len(ix):
+                m[r, np.asarray(ix, dtype=np.int64)] = np.asarray(vx, dtype=np.float64)
+        return m
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        q, c = pdf[pdf["_side"] == 0], pdf[pdf["_side"] == 1]
+        if q.empty or c.empty:
+            return _empty()
+        dim = 1 + max((int(np.max(ix)) for ix in pdf["idx"].to_numpy() if ix is not None and len(ix)), default=0)
+        qm = dense(q["idx"].to_numpy(), q["val"].to_numpy(), len(q), dim)
+        cm = dense(c["idx"].to_numpy(), c["val"].to_numpy(), len(c), dim)
+        qids, cids = q["id"].to_numpy(dtype=np.int64), c["id"].to_numpy(dtype=np.int64)
+        return _select_best(qm @ cm.T, qids, cids, k, exclude_self, ascending=False)
+
+    return run
+
+
+def _blocked(
     queries: DataFrame,
     candidates: DataFrame,
-    k: int,
     query_id: str,
     cand_id: str,
-    vec: str = "embedding",
-    exclude_self: bool = False,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    cols: list[str],
+    block_rows: int,
+    n_queries: int | None = None,
+    n_candidates: int | None = None,
 ) -> DataFrame:
-    """Exact k nearest candidates per query by squared L2 distance.
+    """Rows keyed by block pair: queries copied to every candidate block and vice versa.
 
-    Ranking: distance rounded to 6 decimals ascending, ties by candidate id.
-    ``exclude_self`` drops candidates whose id equals the query id.  Returns
-    ``(query_id, rank, cand_id, distance)``.
+    Block counts come from the row counts, which callers may pass when they
+    know them more cheaply than by counting the inputs.
     """
-    ship_code()
-    n_q = queries.count()
-    n_c = candidates.count()
-    bq = max(1, math.ceil(n_q / block_rows))
-    bc = max(1, math.ceil(n_c / block_rows))
+    bq = max(1, math.ceil((queries.count() if n_queries is None else n_queries) / block_rows))
+    bc = max(1, math.ceil((candidates.count() if n_candidates is None else n_candidates) / block_rows))
     q = queries.select(
         F.lit(0).alias("_side"),
         F.col(query_id).cast("bigint").alias("id"),
-        F.col(vec).alias("vec"),
+        *[F.col(c) for c in cols],
         F.pmod(F.xxhash64(F.col(query_id)), F.lit(bq)).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("_cb"),
     )
     c = candidates.select(
         F.lit(1).alias("_side"),
         F.col(cand_id).cast("bigint").alias("id"),
-        F.col(vec).alias("vec"),
+        *[F.col(x) for x in cols],
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("_qb"),
         F.pmod(F.xxhash64(F.col(cand_id)), F.lit(bc)).cast("int").alias("_cb"),
     )
-    schema = T.StructType(
-        [T.StructField("qid", T.LongType()), T.StructField("cid", T.LongType()), T.StructField("distance", T.DoubleType())]
+    return q.unionByName(c)
+
+
+_OUT = T.StructType([T.StructField("qid", T.LongType()), T.StructField("cid", T.LongType()), T.StructField("score", T.DoubleType())])
+
+
+def knn(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    query_id: str,
+    cand_id: str,
+    vec: str = "embedding",
+    exclude_self: bool = False,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Exact k nearest candidates per query by squared L2 distance.
+
+    Ranking: distance rounded to 6 decimals ascending, ties by candidate id.
+    ``exclude_self`` drops candidates whose id equals the query id.  Returns
+    ``(query_id, rank, cand_id, distance)``.
+    """
+    ship_code()
+    rows = _blocked(
+        queries.select(query_id, F.col(vec).alias("vec")), candidates.select(cand_id, F.col(vec).alias("vec")), query_id, cand_id, ["vec"], block_rows
+    )
+    local = rows.groupBy("_qb", "_cb").applyInPandas(_l2_kernel(k, exclude_self), _OUT)
+    ranked = top_k(local, "qid", [asc_score("score"), F.col("cid").asc()], k)
+    return ranked.select(F.col("qid").alias(query_id), "rank", F.col("cid").alias(cand_id), F.col("score").alias("distance"))
+
+
+def sparse_inner_product_topk(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    dim: int,
+    query_id: str,
+    cand_id: str,
+    exclude_self: bool = False,
+    block_rows: int | None = None,
+    n_queries: int | None = None,
+    n_candidates: int | None = None,
+) -> DataFrame:
+    """Exact top-k candidates per query by inner product of sparse vectors.
+
+    Vectors are ``idx array<int>`` and ``val array<double>`` columns over
+    at most ``dim`` dimensions (a vocabulary, bounded in size), which sets
+    the block size.  Every candidate is
+    scored, zero scores included; ranking is score rounded to 6 decimals
+    descending, ties by candidate id.  Returns ``(query_id, rank, cand_id, score)``.
+    """
+    ship_code()
+    block_rows = block_rows or max(256, min(DEFAULT_BLOCK_ROWS, 8_000_000 // max(1, dim)))
+    rows = _blocked(
+        queries.select(query_id, "idx", "val"),
+        candidates.select(cand_id, "idx", "val"),
+        query_id,
+        cand_id,
+        ["idx", "val"],
+        block_rows,
+        n_queries,
+        n_candidates,
     )
-    local = q.unionByName(c).groupBy("_qb", "_cb").applyInPandas(_local_topk(k, exclude_self), schema)
-    ranked = top_k(local, "qid", [asc_score("distance"), F.col("cid").asc()], k)
-    return ranked.select(F.col("qid").alias(query_id), "rank", F.col("cid").alias(cand_id), "distance")
+    local = rows.groupBy("_qb", "_cb").applyInPandas(_dot_kernel(k, exclude_self), _OUT)
+    ranked = top_k(local, "qid", [F.round(F.col("score"), 6).desc(), F.col("cid").asc()], k)
+    return ranked.select(F.col("qid").alias(query_id), "rank", F.col("cid").alias(cand_id), "score")
 
 
 def similar_by_embedding(vectors: DataFrame, k: int = 10, dim: int = 64, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """For every stored vector, the k nearest other books; score 1 / (1 + squared distance)."""
     conformed = vectors.select("book_id", vec_fn.conform("embedding", dim).alias("embedding"))
-    q = conformed.withColumnRenamed("book_id", "qid_")
-    res = knn(q, conformed.withColumnRenamed("book_id", "cid_"), k, "qid_", "cid_", exclude_self=True, block_rows=block_rows)
+    res = knn(
+        conformed.withColumnRenamed("book_id", "qid_"),
+        conformed.withColumnRenamed("book_id", "cid_"),
+        k,
+        "qid_",
+        "cid_",
+        exclude_self=True,
+        block_rows=block_rows,
+    )
     return res.select(
         F.col("qid_").alias("book_id"),
         "rank",
@@ -140,8 +235,4 @@ def score_vector_pairs(pairs: DataFrame, vectors: DataFrame, dim: int = 64) -> D
     vb = vectors.select(F.col("book_id").alias("other_book_id"), vec_fn.conform("embedding", dim).alias("_vb"))
     joined = pairs.join(va, "book_id", "left").join(vb, "other_book_id", "left")
     found = F.col("_va").isNotNull() & F.col("_vb").isNotNull()
-    return joined.select(
-        "request_id",
-        found.alias("found"),
-        F.when(found, vec_fn.cosine("_va", "_vb")).alias("similarity"),
-    )
+    return joined.select("request_id", found.alias("found"), F.when(found, vec_fn.cosine("_va", "_vb")).alias("similarity"))

@@ -35,25 +35,31 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.item_text(tables.content(spark, data_dir))
 
 
-def fit_model(spark: SparkSession, data_dir: str, stop_words=None) -> tfidf.TfidfModel:
-    return tfidf.fit_transform(documents(spark, data_dir), "book_id", "text", "model", stop_words)
+def fit_model(spark: SparkSession, data_dir: str, stop_words=None, keep: bool = True) -> tfidf.TfidfModel:
+    """The TF-IDF model of the catalog; with ``keep`` its tables are checkpointed for reuse."""
+    model = tfidf.fit_transform(documents(spark, data_dir), "book_id", "text", "model", stop_words)
+    if not keep:
+        return model
+    from folio.session import materialize
+
+    return tfidf.TfidfModel(materialize(model.vocabulary), materialize(model.postings))
 
 
 def fit_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram-and-bigram vocabulary of the content catalog with df, total count and idf."""
-    return fit_model(spark, data_dir).vocabulary
+    return fit_model(spark, data_dir, keep=False).vocabulary
 
 
 def transform_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of every content book."""
-    return fit_model(spark, data_dir).postings.select("book_id", "term", "weight")
+    return fit_model(spark, data_dir, keep=False).postings.select("book_id", "term", "weight")
 
 
 def similar_by_text(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every content book, the k most similar others by TF-IDF cosine, with details."""
     content = tables.content(spark, data_dir)
     model = fit_model(spark, data_dir)
-    ranked = tfidf.similar_by_text(model.postings, content.select("book_id"), k=k)
+    ranked = tfidf.similar_by_text(model.postings, content.select("book_id"), k=k, vocabulary=model.vocabulary)
     return cops.enrich(ranked, content, "other_book_id").select(
         "book_id", "rank", "other_book_id", "similarity_score", "title", "authors", "categories"
     )
@@ -73,7 +79,7 @@ def recommend_by_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = cops.preference_text(reqs)
     qpost = tfidf.transform(texts, model.vocabulary, "request_id", "preference_text")
     return tfidf.score_queries(
-        qpost, model.postings, content.select("book_id"), k="k", queries=reqs.select("request_id", "k")
+        qpost, model.postings, content.select("book_id"), model.vocabulary, k="k", queries=reqs.select("request_id", "k")
     )
 
 
@@ -138,7 +144,7 @@ def answer_content(reqs: DataFrame, content: DataFrame, model: tfidf.TfidfModel)
     found = reqs.join(known, "book_id", "left_semi")
     missing = reqs.join(known, "book_id", "left_anti")
     seeds = found.select("book_id").distinct()
-    lists = tfidf.similar_by_text(model.postings, known, k=100, seeds=seeds)
+    lists = tfidf.similar_by_text(model.postings, known, k=100, seeds=seeds, vocabulary=model.vocabulary)
     rows = found.join(lists, "book_id").filter(F.col("rank") <= F.col("k"))
     detail = content.select(
         F.col("book_id").alias("other_book_id"),

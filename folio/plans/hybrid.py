@@ -30,10 +30,9 @@ def fit_models(spark: SparkSession, data_dir: str) -> Models:
     """Fit the matrix and the TF-IDF model once and checkpoint them for the many branches."""
     from folio.session import materialize
 
-    model = content_jobs.fit_model(spark, data_dir)
     return Models(
         materialize(collab_jobs.matrix(spark, data_dir)),
-        tfidf.TfidfModel(materialize(model.vocabulary), materialize(model.postings)),
+        content_jobs.fit_model(spark, data_dir),
         tables.content(spark, data_dir),
     )
 
@@ -42,7 +41,7 @@ def _content_list_for_books(seeds: DataFrame, models: Models, size_col: str = "n
     """Text neighbours of ``(request_id, book_id, n)`` seeds as ``(request_id, title, score, rank)``."""
     ids = models.content.select("book_id")
     books = seeds.select("book_id").distinct()
-    lists = tfidf.similar_by_text(models.tfidf.postings, ids, k=200, seeds=books)
+    lists = tfidf.similar_by_text(models.tfidf.postings, ids, k=200, seeds=books, vocabulary=models.tfidf.vocabulary)
     rows = seeds.join(lists, "book_id").filter(F.col("rank") <= F.col(size_col))
     titles = models.content.select(F.col("book_id").alias("other_book_id"), "title")
     return rows.join(titles, "other_book_id").filter(F.col("title").isNotNull()).select(
@@ -92,7 +91,7 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     texts = cops.preference_text(by_pref)
     qpost = tfidf.transform(texts, models.tfidf.vocabulary, "request_id", "preference_text")
     pref_ranked = tfidf.score_queries(
-        qpost, models.tfidf.postings, known_books, k="n", queries=by_pref.select("request_id", "n")
+        qpost, models.tfidf.postings, known_books, models.tfidf.vocabulary, k="n", queries=by_pref.select("request_id", "n")
     )
     titles = models.content.select("book_id", "title")
     pref_list = pref_ranked.join(titles, "book_id").filter(F.col("title").isNotNull()).select(

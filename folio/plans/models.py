@@ -166,4 +166,4 @@ def content_model_roundtrip(spark: SparkSession, data_dir: str, k: int = 10) ->
     t, params = loaded
     if params["method"] != "tfidf" or "postings" not in t:
         raise ValueError("stored content model is not a TF-IDF model")
-    return tfidf.similar_by_text(t["postings"], t["features"].select("book_id"), k=k)
+    return tfidf.similar_by_text(t["postings"], t["features"].select("book_id"), k=k, vocabulary=t.get("vocabulary"))
