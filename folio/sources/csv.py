@@ -85,6 +85,17 @@ def _read_text_fields(
     return df
 
 
+def well_formed(names: Sequence[str]):
+    """Rows whose field count matched the header.
+
+    The condition also touches the data columns, because Spark refuses a
+    plan that would read the corrupt-record column alone (as a bare count
+    would after column pruning).
+    """
+    touch = F.length(F.concat_ws("", *[F.col(n) for n in names])) >= 0
+    return F.col(CORRUPT).isNull() & touch
+
+
 def _empty_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
@@ -95,7 +106,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     sep = detect_separator(line)
     names = [standard_name(h) for h in split_header(line, sep)]
     df = _read_text_fields(spark, path, sep, names, LEGACY_ENCODING)
-    df = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    df = df.filter(well_formed(names)).drop(CORRUPT)
     df = _empty_to_null(df, names)
     keep = [c for c in CATALOG_COLUMNS if c in names]
     return df.select(*keep)
@@ -128,7 +139,7 @@ def read_ratings(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     line = header_line(spark, path)
     names = [standard_name(h) for h in split_header(line, sep)]
     df = with_line_numbers(_read_text_fields(spark, path, sep, names, LEGACY_ENCODING))
-    df = df.filter(F.col(CORRUPT).isNull())
+    df = df.filter(well_formed(names))
     return df.select("line", "user_id", "isbn", parse_decimal("rating").alias("rating"))
 
 
@@ -137,7 +148,7 @@ def read_users(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     line = header_line(spark, path)
     names = [standard_name(h) for h in split_header(line, sep)]
     df = with_line_numbers(_read_text_fields(spark, path, sep, names, LEGACY_ENCODING))
-    df = df.filter(F.col(CORRUPT).isNull())
+    df = df.filter(well_formed(names))
     return df.select("line", "user_id", "location", parse_decimal("age").cast("int").alias("age"))
 
 
@@ -152,7 +163,7 @@ def read_content(spark: SparkSession, path: str, types: dict[str, str] = CONTENT
     missing = [c for c in CONTENT_REQUIRED if c not in names]
     if missing:
         raise ValueError(f"content file lacks required columns: {missing}")
-    df = _read_text_fields(spark, path, ",", names, "UTF-8", multiline=True).filter(F.col(CORRUPT).isNull())
+    df = _read_text_fields(spark, path, ",", names, "UTF-8", multiline=True).filter(well_formed(names))
     df = _empty_to_null(df, names)
     cols = []
     for n in names:
