@@ -78,6 +78,8 @@ def _read_text_fields(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)

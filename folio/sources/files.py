@@ -21,7 +21,13 @@ def write_table(df: DataFrame, path: str) -> None:
     fmt = format_of(path)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"').option("quoteAll", True)
+        writer = (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("quoteAll", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     writer.save(path)
 
 
@@ -34,7 +40,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     fmt = format_of(path)
     if fmt == "parquet":
         return spark.read.parquet(path)
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
