@@ -44,11 +44,27 @@ def build_matrix(
     books: DataFrame,
     min_user: int = DEFAULT_MIN_USER,
     min_item: int = DEFAULT_MIN_ITEM,
+    keep: bool = False,
 ) -> DataFrame:
-    """Clean ratings, filter by activity and build the title-by-user matrix."""
+    """Clean ratings, filter by activity and build the title-by-user matrix.
+
+    With ``keep``, the cleaned ratings (read three times by the activity
+    filter) and the matrix (read by every similarity, norm and padding
+    branch) are each computed once and checkpointed, so the raw ratings are
+    scanned and de-duplicated a single time.
+    """
     clean = cleaning.clean_ratings(raw_ratings)
+    if keep:
+        from folio.session import materialize
+
+        clean = materialize(clean)
     active = cleaning.filter_by_activity(clean, min_user, min_item)
-    return title_user_matrix(active, books)
+    m = title_user_matrix(active, books)
+    if keep:
+        from folio.session import materialize
+
+        m = materialize(m)
+    return m
 
 
 def norms(matrix: DataFrame, item: str) -> DataFrame:

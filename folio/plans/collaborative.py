@@ -16,13 +16,14 @@ MIN_USER = cf.DEFAULT_MIN_USER
 MIN_ITEM = cf.DEFAULT_MIN_ITEM
 
 
-def matrix(spark: SparkSession, data_dir: str, min_user: int = MIN_USER, min_item: int = MIN_ITEM) -> DataFrame:
-    return cf.build_matrix(tables.ratings(spark, data_dir), tables.books(spark, data_dir), min_user, min_item)
+def matrix(spark: SparkSession, data_dir: str, min_user: int = MIN_USER, min_item: int = MIN_ITEM, keep: bool = True) -> DataFrame:
+    """The title-by-reader matrix of the folder's ratings; checkpointed once unless ``keep`` is off."""
+    return cf.build_matrix(tables.ratings(spark, data_dir), tables.books(spark, data_dir), min_user, min_item, keep=keep)
 
 
 def title_user_matrix(spark: SparkSession, data_dir: str, min_user: int = MIN_USER, min_item: int = MIN_ITEM) -> DataFrame:
     """Mean rating per (title, active reader), editions merged by title."""
-    return matrix(spark, data_dir, min_user, min_item).select("title", "user_id", "rating")
+    return matrix(spark, data_dir, min_user, min_item, keep=False).select("title", "user_id", "rating")
 
 
 def item_similarity(spark: SparkSession, data_dir: str, min_user: int = MIN_USER, min_item: int = MIN_ITEM) -> DataFrame:

@@ -180,8 +180,13 @@ def test_table_round_trip_keeps_every_row(spark, sf01):
     out = pipelines.table_roundtrip(spark, sf01)
     cols = ["isbn", "title", "author", "year", "publisher", "image_url", "seq"]
     src = sorted(tuple(getattr(r, c) for c in cols) for r in tables.books(spark, sf01).collect())
-    norm = lambda t: tuple(None if v == "" else v for v in t)
-    key = lambda t: tuple((x is None, str(x)) for x in t)
+
+    def norm(t):
+        return tuple(None if v == "" else v for v in t)
+
+    def key(t):
+        return tuple((x is None, str(x)) for x in t)
+
     for copy in ("parquet", "csv"):
         got = [tuple(getattr(r, c) for c in cols) for r in out.filter(F.col("copy") == copy).collect()]
         want = src if copy == "parquet" else [norm(t) for t in src]
