@@ -185,10 +185,14 @@ def similar_by_text(
     """
     from folio.operators.vectors import sparse_inner_product_topk
 
+    from folio.session import materialize
+
     vocab = vocabulary if vocabulary is not None else postings.select("term").distinct()
-    rows = sparse_rows(postings, vocab, ids, id_col)
-    n_ids = ids.count()
-    seed_ids = None if seeds is None else seeds.select(F.col(seeds.columns[0]).alias(id_col)).distinct()
+    # The sparse rows serve as both queries and candidates, and the seeds are
+    # counted to size the blocks: each is computed once and checkpointed.
+    rows = materialize(sparse_rows(postings, vocab, ids, id_col))
+    n_ids = rows.count()
+    seed_ids = None if seeds is None else materialize(seeds.select(F.col(seeds.columns[0]).alias(id_col)).distinct())
     queries = rows if seed_ids is None else rows.join(seed_ids, id_col, "left_semi")
     res = sparse_inner_product_topk(
         queries.withColumnRenamed(id_col, "_q"),
