@@ -264,3 +264,34 @@ SELECT r.request_id, (n1.n IS NOT NULL AND n2.n IS NOT NULL) AS found,
             ELSE coalesce(d.d, 0.0) / (n1.n * n2.n) END AS similarity_score
 FROM reqs r LEFT JOIN nrm n1 ON n1.title = r.a LEFT JOIN nrm n2 ON n2.title = r.b
 LEFT JOIN d ON d.request_id = r.request_id"""
+
+COLD_START_FALLBACK_SQL = f"""WITH {USER_PAIRS_CTE},
+nn AS (SELECT user_id, count(*) AS k FROM neighbours GROUP BY user_id),
+votes AS (
+  SELECT n.user_id, m.title, sum(m.rating) AS s
+  FROM neighbours n JOIN m ON m.user_id = n.other_user_id AND m.rating >= 4
+  WHERE NOT EXISTS (SELECT 1 FROM m m2 WHERE m2.user_id = n.user_id AND m2.title = m.title AND m2.rating > 0)
+  GROUP BY n.user_id, m.title
+),
+recs AS (
+  SELECT v.user_id, v.title, v.s / nn.k AS predicted_rating,
+         row_number() OVER (PARTITION BY v.user_id ORDER BY round(v.s / nn.k, 6) DESC, v.title) AS rank
+  FROM votes v JOIN nn ON nn.user_id = v.user_id
+),
+pop AS (
+  SELECT title, count(*) FILTER (WHERE rating > 0) * coalesce(avg(rating) FILTER (WHERE rating > 0), 0.0) AS popularity_score
+  FROM m GROUP BY title
+),
+popranked AS (SELECT title, popularity_score, row_number() OVER (ORDER BY round(popularity_score, 6) DESC, title) AS rank FROM pop),
+known AS (SELECT DISTINCT user_id FROM m WHERE rating > 0),
+reqs AS (
+  SELECT request_id, trim(user_id) AS user_id, coalesce(k, 10) AS k FROM rec_requests
+  WHERE kind = 'collaborative' AND user_id IS NOT NULL AND trim(user_id) <> '' AND (k IS NULL OR k BETWEEN 1 AND 100)
+)
+SELECT r.request_id, x.rank, x.title, x.predicted_rating AS score, 'collaborative' AS source
+FROM reqs r JOIN recs x ON x.user_id = r.user_id AND x.rank <= r.k
+WHERE r.user_id IN (SELECT user_id FROM known)
+UNION ALL
+SELECT r.request_id, p.rank, p.title, p.popularity_score, 'popular'
+FROM reqs r JOIN popranked p ON p.rank <= r.k
+WHERE r.user_id NOT IN (SELECT user_id FROM known)"""

@@ -303,3 +303,53 @@ SELECT book_id,
   CASE WHEN hrc = lrc THEN 0.0 ELSE (coalesce(rc, mrc) - lrc) / (hrc - lrc) END AS ratings_count_normalized,
   (floor(published_year / 10) * 10)::INTEGER AS decade
 FROM c, s"""
+
+RECOMMEND_BY_PREFERENCES_SQL = f"""WITH {TFIDF_CTE},
+reqs AS (
+  SELECT request_id, coalesce(k, 10) AS k, concat_ws(chr(10) || ' ',
+    'Categories: ' || array_to_string(preferences.genres, ', '),
+    'Authors: ' || array_to_string(preferences.authors, ', '),
+    'Keywords: ' || array_to_string(preferences.keywords, ', '),
+    'Description: ' || preferences.description) AS qt
+  FROM rec_requests WHERE preferences IS NOT NULL AND (k IS NULL OR k BETWEEN 1 AND 100)
+),
+qtoks AS (SELECT request_id, regexp_extract_all(lower(qt), '[\\pL\\pN_]{{2,}}') AS t FROM reqs),
+qterms AS (
+  SELECT request_id, unnest(t) AS term FROM qtoks
+  UNION ALL
+  SELECT request_id, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) FROM qtoks WHERE len(t) >= 2
+),
+qraw AS (SELECT q.request_id, q.term, count(*) * v.idf AS w FROM qterms q JOIN vocab v ON v.term = q.term GROUP BY q.request_id, q.term, v.idf),
+qpost AS (SELECT request_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY request_id)) AS weight FROM qraw),
+s AS (SELECT q.request_id, p.book_id, sum(q.weight * p.weight) AS s FROM qpost q JOIN post p ON p.term = q.term GROUP BY 1, 2),
+allpairs AS (
+  SELECT r.request_id, r.k, c.book_id, coalesce(s.s, 0.0) AS similarity_score
+  FROM reqs r CROSS JOIN content_books c LEFT JOIN s ON s.request_id = r.request_id AND s.book_id = c.book_id
+)
+SELECT request_id, rank, book_id, similarity_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity_score, 6) DESC, book_id) AS rank FROM allpairs
+) WHERE rank <= k"""
+
+CONTENT_REQUESTS_SQL = f"""WITH {TFIDF_CTE},
+reqs AS (
+  SELECT request_id, book_id, coalesce(k, 10) AS k FROM rec_requests
+  WHERE kind = 'content' AND book_id IS NOT NULL AND book_id >= 0 AND (k IS NULL OR k BETWEEN 1 AND 100)
+),
+d AS (SELECT a.book_id, b.book_id AS other_book_id, sum(a.weight * b.weight) AS s
+      FROM post a JOIN post b ON a.term = b.term AND a.book_id <> b.book_id
+      WHERE a.book_id IN (SELECT book_id FROM reqs) GROUP BY 1, 2),
+ranked AS (
+  SELECT * FROM (
+    SELECT a.book_id, b.book_id AS other_book_id, coalesce(d.s, 0.0) AS similarity_score,
+           row_number() OVER (PARTITION BY a.book_id ORDER BY round(coalesce(d.s, 0.0), 6) DESC, b.book_id) AS rank
+    FROM content_books a JOIN content_books b ON a.book_id <> b.book_id
+    LEFT JOIN d ON d.book_id = a.book_id AND d.other_book_id = b.book_id
+    WHERE a.book_id IN (SELECT book_id FROM reqs)
+  ) WHERE rank <= 100
+)
+SELECT r.request_id, true AS found, x.rank, x.other_book_id AS book_id, x.similarity_score, c.title, c.authors, c.categories,
+       CASE WHEN isnan(c.average_rating) THEN NULL ELSE c.average_rating END AS average_rating, c.published_year
+FROM reqs r JOIN ranked x ON x.book_id = r.book_id AND x.rank <= r.k JOIN content_books c ON c.book_id = x.other_book_id
+UNION ALL
+SELECT r.request_id, false, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM reqs r WHERE r.book_id NOT IN (SELECT book_id FROM content_books)"""

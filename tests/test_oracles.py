@@ -26,6 +26,7 @@ CASES = [
     ("matrix_report", collaborative.matrix_report, collaborative.MATRIX_REPORT_SQL),
     ("normalize_scores", collaborative.normalize_scores, collaborative.NORMALIZE_SCORES_SQL),
     ("pair_similarity", collaborative.pair_similarity, collaborative.PAIR_SIMILARITY_SQL),
+    ("cold_start_fallback", collaborative.cold_start_fallback, collaborative.COLD_START_FALLBACK_SQL),
 ]
 
 
@@ -49,6 +50,8 @@ MORE_CASES = [
     ("item_details", content.item_details, content.ITEM_DETAILS_SQL),
     ("resolve_titles", content.resolve_titles, content.RESOLVE_TITLES_SQL),
     ("content_features", content.content_features, content.CONTENT_FEATURES_SQL),
+    ("recommend_by_preferences", content.recommend_by_preferences, content.RECOMMEND_BY_PREFERENCES_SQL),
+    ("content_requests", content.content_requests, content.CONTENT_REQUESTS_SQL),
     ("similar_by_embedding", vectors.similar_by_embedding, vectors.SIMILAR_BY_EMBEDDING_SQL),
     ("score_vector_pairs", vectors.score_vector_pairs, vectors.SCORE_VECTOR_PAIRS_SQL),
     ("vector_search", vectors.vector_search, vectors.VECTOR_SEARCH_SQL),
