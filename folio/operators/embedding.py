@@ -143,18 +143,19 @@ def dense_tfidf(postings: DataFrame, vocabulary: DataFrame, ids: DataFrame, id_c
     from pyspark.sql import Window
 
     index = vocabulary.select("term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("_i"))
-    width = vocabulary.agg(F.count(F.lit(1)).cast("int")).scalar()
+    # One number (at most max_features) comes back to the driver to fix the width.
+    width = int(vocabulary.count())
     cells = postings.join(F.broadcast(index), "term").groupBy(id_col).agg(
         F.map_from_entries(F.collect_list(F.struct("_i", "weight"))).alias("_m")
     )
+    if width == 0:
+        return ids.select(id_col, F.array().cast("array<float>").alias("embedding"))
     dense = F.transform(
-        F.sequence(F.lit(0), width - 1), lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)).cast("float")
+        F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)).cast("float")
     )
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
     return ids.select(id_col).join(cells, id_col, "left").select(
-        id_col,
-        F.when(width > 0, F.coalesce(F.when(F.col("_m").isNotNull(), dense), F.array_repeat(F.lit(0.0).cast("float"), width))).otherwise(
-            F.array().cast("array<float>")
-        ).alias("embedding"),
+        id_col, F.when(F.col("_m").isNotNull(), dense).otherwise(zeros).alias("embedding")
     )
 
 
