@@ -92,7 +92,7 @@ def clean_catalog(
     author_length: int = 200,
     publisher_length: int = 200,
 ) -> DataFrame:
-    """Clean the raw catalog in the reference order of steps.
+    """Clean the raw catalog; the order of the steps matters.
 
     1. keep the first row per ISBN as stored (padded twins are distinct keys);
     2. strip the ISBN and keep those of at least 10 characters;
@@ -154,7 +154,7 @@ def filter_cascade(
     rating_order: str = "seq",
     book_order: str = "seq",
 ) -> DataFrame:
-    """The notebook's activity filter: prolific users, titles well rated among them.
+    """Cascade activity filter: prolific users, then titles well rated among them.
 
     Users with more than ``min_user`` raw rows; join the catalog on ISBN
     (every matching row, null titles dropped); keep titles with at least

@@ -3,7 +3,7 @@
 The matrix is never pivoted: a title is a sparse vector over users, stored as
 its present cells.  Cosines come from the skew-aware sparse join in
 :mod:`folio.operators.pairs`; neighbours with no overlap (score 0) still rank
-in the reference, so each seed is padded with the few smallest keys at score
+in a brute-force ranking, so each seed is padded with the few smallest keys at score
 0, which is exact for non-negative ratings and avoids any all-pairs product.
 """
 

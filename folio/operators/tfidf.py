@@ -1,6 +1,6 @@
 """Unigram-and-bigram TF-IDF: vocabulary fitting, unit postings and text cosine.
 
-Definition (the scikit-learn defaults the service relies on): lower-case;
+Definition (the common unigram-and-bigram vectoriser defaults): lower-case;
 tokens are maximal runs of two or more letters, digits or underscores; stop
 words are removed *before* bigrams are formed, so bigrams span removed words
 and field boundaries; keep terms with ``min_df ≤ df ≤ max_df × N``, then the
@@ -37,8 +37,8 @@ class Preset:
     normalize_first: bool = False
 
 
-# The three vectoriser settings of the service: the recommendation model, the
-# embedding provider's fallback and the unused feature extractor.
+# Three vectoriser settings: the recommendation model, the embedding fallback
+# (text normalised first) and a wider feature extractor.
 PRESETS = {
     "model": Preset(5000, 2, 0.8, False),
     "provider": Preset(5000, 2, 0.8, True),

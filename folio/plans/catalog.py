@@ -26,7 +26,7 @@ def filter_by_activity(spark: SparkSession, data_dir: str, min_user: int = 200,
 
 
 def filter_cascade(spark: SparkSession, data_dir: str, min_user: int = 200, min_title: int = 50) -> DataFrame:
-    """The notebook's cascade: prolific readers, then titles well rated among them."""
+    """Cascade filter: prolific readers, then titles well rated among them."""
     return cleaning.filter_cascade(tables.ratings(spark, data_dir), tables.books(spark, data_dir), min_user, min_title)
 
 
@@ -66,7 +66,7 @@ def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return collaborative.user_item_matrix(tables.ratings(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the ratings cleaning, used to test the jobs above.
+# Test SQL (DuckDB) of the ratings cleaning, used to test the jobs above.
 CLEAN_RATINGS_CTE = """
 valid AS (
   SELECT * FROM book_ratings

@@ -115,7 +115,7 @@ def answer_collaborative(reqs: DataFrame, m: DataFrame) -> DataFrame:
     return warm_out.unionByName(cold_out)
 
 
-# Reference SQL (DuckDB) for the collaborative jobs: brute force over all
+# Test SQL (DuckDB) for the collaborative jobs: brute force over all
 # title pairs, which is only viable on test-sized data.
 
 MATRIX_CTE = ACTIVE_RATINGS_CTE + """,

@@ -181,7 +181,7 @@ def answer_content(reqs: DataFrame, content: DataFrame, model: tfidf.TfidfModel)
     return hits.unionByName(misses)
 
 
-# Reference SQL (DuckDB) for the content jobs.
+# Test SQL (DuckDB) for the content jobs.
 ITEM_TEXT_CTE = """
 docs AS (
   SELECT book_id, concat_ws(chr(10) || ' ',

@@ -96,7 +96,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_requests(tables.requests(spark, data_dir))
 
 
-# Reference SQL (DuckDB) for the summaries and record checks.
+# Test SQL (DuckDB) for the summaries and record checks.
 NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
   quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max

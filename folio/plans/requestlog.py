@@ -26,7 +26,7 @@ def endpoint_metrics(spark: SparkSession, data_dir: str, last_n: int = 1000) ->
     return requestlog.endpoint_metrics(events, last_n)
 
 
-# Reference SQL (DuckDB) of the endpoint metrics.
+# Test SQL (DuckDB) of the endpoint metrics.
 ENDPOINT_METRICS_SQL = """
 WITH ev AS (SELECT DISTINCT ON (event_id) * FROM api_log),
 recent AS (

@@ -53,7 +53,7 @@ def embed_with_fallback(spark: SparkSession, data_dir: str, encoder=None) -> Dat
     return embedding.embed_with_fallback(docs, encoder, DIM)
 
 
-# Reference SQL (DuckDB) for the vector jobs: exact brute force in double precision.
+# Test SQL (DuckDB) for the vector jobs: exact brute force in double precision.
 CONFORMED_CTE = """
 v AS (
   SELECT book_id, list_transform(

@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, data folders and DuckDB reference views."""
+"""Shared fixtures: a local Spark session, data folders and DuckDB views."""
 
 from __future__ import annotations
 

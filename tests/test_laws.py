@@ -1,4 +1,4 @@
-"""Whole-table checks against plain-Python reference computations and stated laws."""
+"""Whole-table checks against plain-Python computations and stated laws."""
 
 from __future__ import annotations
 

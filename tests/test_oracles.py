@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL on DuckDB at sf0.01 and on the odd-rows copy."""
+"""Queries compared with their test SQL on DuckDB at sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 
