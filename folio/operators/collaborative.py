@@ -127,7 +127,8 @@ def nearest_by_cosine(
     best = top_k(edges, item, order, limit_k, rank_col="_r").drop("_r")
     if pad:
         items = matrix.select(item).distinct()
-        seed_items = items if seeds is None else seeds.select(F.col(seeds.columns[0]).alias(item)).distinct()
+        # Only seeds that are items of the matrix get a list; an unknown seed stays empty.
+        seed_items = items if seeds is None else items.join(seeds.select(F.col(seeds.columns[0]).alias(item)), item, "left_semi")
         smallest = _smallest(items, item, (pad_size or limit_k) + 1)
         padding = seed_items.select(item, F.explode(smallest).alias(other)).filter(F.col(item) != F.col(other))
         padding = padding.withColumn("similarity_score", F.lit(0.0))

@@ -297,3 +297,67 @@ def refresh_results(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     out = work_dir(spark, "results-snapshot")
     plan = refresh_snapshot(reqs, stored, fit_models(spark, data_dir), out, as_of, invalidate)
     return plan.select("cache_key", "kind", "action", "stored_at")
+
+
+def _similar_hybrid_sql() -> str:
+    from folio.plans.collaborative import MATRIX_CTE
+    from folio.plans.content import TFIDF_CTE
+
+    return f"""WITH {MATRIX_CTE}, {TFIDF_CTE},
+reqs AS (
+  SELECT request_id, trim(title) AS title, coalesce(k, 10) AS k FROM rec_requests
+  WHERE kind = 'similar' AND title IS NOT NULL AND trim(title) <> '' AND (k IS NULL OR k BETWEEN 1 AND 100)
+),
+collab AS (
+  SELECT r.request_id, a.other_title AS title, a.similarity_score AS score, a.rank
+  FROM reqs r JOIN (
+    SELECT *, row_number() OVER (PARTITION BY title ORDER BY round(similarity_score, 6) DESC, other_title) AS rank FROM allpairs
+  ) a ON a.title = r.title AND a.rank <= 2 * r.k
+),
+resolved AS (
+  SELECT r.request_id, r.k, min(c.book_id) AS book_id FROM reqs r
+  JOIN content_books c ON c.title IS NOT NULL AND contains(lower(c.title), lower(r.title))
+  GROUP BY r.request_id, r.k
+),
+td AS (
+  SELECT a.book_id, b.book_id AS other_book_id, sum(a.weight * b.weight) AS s
+  FROM post a JOIN post b ON a.term = b.term AND a.book_id <> b.book_id
+  WHERE a.book_id IN (SELECT book_id FROM resolved) GROUP BY 1, 2
+),
+tranked AS (
+  SELECT a.book_id, b.book_id AS other_book_id, coalesce(td.s, 0.0) AS score,
+         row_number() OVER (PARTITION BY a.book_id ORDER BY round(coalesce(td.s, 0.0), 6) DESC, b.book_id) AS rank
+  FROM content_books a JOIN content_books b ON a.book_id <> b.book_id
+  LEFT JOIN td ON td.book_id = a.book_id AND td.other_book_id = b.book_id
+  WHERE a.book_id IN (SELECT book_id FROM resolved)
+),
+content AS (
+  SELECT r.request_id, c.title, x.score, x.rank FROM resolved r
+  JOIN tranked x ON x.book_id = r.book_id AND x.rank <= 2 * r.k
+  JOIN content_books c ON c.book_id = x.other_book_id WHERE c.title IS NOT NULL
+),
+ca AS (SELECT request_id, title, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id, title ORDER BY rank DESC) AS rn FROM collab) WHERE rn = 1),
+cb AS (SELECT request_id, title, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id, title ORDER BY rank DESC) AS rn FROM content) WHERE rn = 1),
+ra AS (SELECT request_id, min(score) AS lo, max(score) AS hi FROM ca GROUP BY request_id),
+rb AS (SELECT request_id, min(score) AS lo, max(score) AS hi FROM cb GROUP BY request_id),
+fused AS (
+  SELECT coalesce(ca.request_id, cb.request_id) AS request_id, coalesce(ca.title, cb.title) AS title, ca.score AS sa, cb.score AS sb
+  FROM ca FULL OUTER JOIN cb ON ca.request_id = cb.request_id AND ca.title = cb.title
+),
+scored AS (
+  SELECT f.request_id, f.title,
+    CASE WHEN ra.lo IS NULL THEN 0.0 WHEN ra.hi = ra.lo THEN 0.5 ELSE (coalesce(f.sa, 0.0) - ra.lo) / (ra.hi - ra.lo) END AS cs,
+    CASE WHEN rb.lo IS NULL THEN 0.0 WHEN rb.hi = rb.lo THEN 0.5 ELSE (coalesce(f.sb, 0.0) - rb.lo) / (rb.hi - rb.lo) END AS ts
+  FROM fused f LEFT JOIN ra ON ra.request_id = f.request_id LEFT JOIN rb ON rb.request_id = f.request_id
+)
+SELECT request_id, rank, title, hybrid_score, collaborative_score, content_score FROM (
+  SELECT s.request_id, s.title, 0.6 * s.cs + 0.4 * s.ts AS hybrid_score, s.cs AS collaborative_score, s.ts AS content_score, r.k,
+         row_number() OVER (PARTITION BY s.request_id ORDER BY round(0.6 * s.cs + 0.4 * s.ts, 6) DESC, s.title) AS rank
+  FROM scored s JOIN reqs r ON r.request_id = s.request_id
+) WHERE rank <= k"""
+
+
+# Test SQL (DuckDB) of the title-request blend.
+SIMILAR_HYBRID_SQL = _similar_hybrid_sql()

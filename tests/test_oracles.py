@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from folio.plans import catalog, collaborative, content, quality, requestlog, vectors
+from folio.plans import catalog, collaborative, content, hybrid, quality, requestlog, vectors
 from tests.conftest import assert_same
 
 CASES = [
@@ -52,6 +52,7 @@ MORE_CASES = [
     ("content_features", content.content_features, content.CONTENT_FEATURES_SQL),
     ("recommend_by_preferences", content.recommend_by_preferences, content.RECOMMEND_BY_PREFERENCES_SQL),
     ("content_requests", content.content_requests, content.CONTENT_REQUESTS_SQL),
+    ("similar_hybrid", hybrid.similar_hybrid, hybrid.SIMILAR_HYBRID_SQL),
     ("similar_by_embedding", vectors.similar_by_embedding, vectors.SIMILAR_BY_EMBEDDING_SQL),
     ("score_vector_pairs", vectors.score_vector_pairs, vectors.SCORE_VECTOR_PAIRS_SQL),
     ("vector_search", vectors.vector_search, vectors.VECTOR_SEARCH_SQL),
