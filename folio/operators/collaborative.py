@@ -175,7 +175,11 @@ def recommend_for_users(
     liked = matrix.filter(F.col("rating") >= min_rating).select(
         F.col("user_id").alias("other_user_id"), "title", F.col("rating").alias("_r")
     )
-    votes = nb.join(liked, "other_user_id").join(positive.select("user_id", "title"), ["user_id", "title"], "left_anti")
+    # Many-to-many on the neighbour: a reader who is everyone's neighbour and
+    # rated many titles is split into blocks like any hot join key.
+    votes = pairs.blocked_join(nb, liked, "other_user_id", "user_id", "title").join(
+        positive.select("user_id", "title"), ["user_id", "title"], "left_anti"
+    )
     scored = votes.groupBy("user_id", "title").agg(F.sum("_r").alias("_s")).join(n_nb, "user_id").select(
         "user_id", "title", (F.col("_s") / F.col("_nn")).alias("predicted_rating")
     )
