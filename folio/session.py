@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(
@@ -48,21 +48,23 @@ def configure(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that holds checkpoints and work tables.
 
-    The cluster's setting is always used when present.  Only when it is unset
-    (a developer laptop or a unit test) is a folder under the system temporary
-    directory chosen and registered, so that lineage cuts and stream
-    checkpoints still have somewhere to go.
+    A folder already given to ``setCheckpointDir`` wins, then the session's
+    ``spark.checkpoint.dir``.  With neither, a local session gets a fresh
+    temporary folder; a cluster has no folder that every executor sees, so
+    there the missing setting is an error.
     """
+    context = spark.sparkContext
+    registered = context.getCheckpointDir()
+    if registered:
+        return registered
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        import tempfile
-
-        root = os.path.join(tempfile.gettempdir(), "folio-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="folio-checkpoints-")
+    context.setCheckpointDir(root)
     return root
 
 
@@ -90,6 +92,17 @@ def ship_code() -> None:
         pass
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return a scan of what was written.
+
+    Like ``materialize`` it cuts the lineage and survives lost executors; the
+    Parquet form is smaller and lets later reads take single columns.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

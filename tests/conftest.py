@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import sys
-import tempfile
 
 import numpy as np
 import pandas as pd
@@ -28,8 +27,6 @@ def spark():
 
     s = get_session("local[4]", app_name="folio-tests", shuffle_partitions=8, driver_memory="4g")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="folio-test-ckpt-"))
     yield s
 
 
