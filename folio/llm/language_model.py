@@ -5,7 +5,12 @@ over all its segmentations into vocabulary units: the whole word, if the
 training texts hold it, with its discounted share, and all ways to spell it
 from the pieces of an existing tokenizer.  The piece scores start from the
 tokenizer's order of frequency and are re-estimated on the distinct training
-words by expected counts.  All probabilities sum to one over all texts.
+words by expected counts.
+
+Documents differ in their words, as they differ in language and subject.  So
+a document's own word distribution is taken as unknown, drawn around the
+corpus-wide one, and the score is the marginal probability over all such
+distributions.  All probabilities sum to one over all texts.
 
 Word counts and word scores are tables that grow with the corpus.  Documents
 are dealt into blocks of bounded size; each block fetches the scores of its
@@ -24,8 +29,6 @@ from collections import Counter
 from collections.abc import Iterator
 from math import log, log10
 
-import base64
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +36,14 @@ from pyspark.sql import functions as F
 
 from folio.llm.common import fold_of, run_batches, whole_texts
 from folio.llm.lattice import MAX_BYTES, Lattice, piece_keys
-from folio.llm.tokens import tokenizer_file
+from folio.llm.tokens import tokenizer_file, vocabulary_pieces
 from folio.session import store
 
 FOLDS, HELD_OUT_FOLD = 7, 2
-ROUNDS = 2
-VOCABULARY = "byte_bpe_50k.tiktoken"
+ROUNDS = 3
+#: Weight, in words, of the corpus-wide word distribution against a document's own words.
+PRIOR_WORDS = 1500
+VOCABULARY = "word_bpe_49k.json"
 #: Text bytes of a block; a block is never less than one document.
 BLOCK_BYTES = 8 << 20
 
@@ -64,18 +69,13 @@ def _count_words(group: pa.Table) -> pa.Table:
     return pa.table([block, pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["block", "word", "n"])
 
 
-def _start(rank_file: bytes) -> Lattice:
-    """The existing vocabulary without spaces and in lower case, each piece weighted by 1 / (rank + 100)."""
-    weights: dict[bytes, float] = {bytes([k]): 1e-9 for k in range(256)}
-    for line in rank_file.splitlines():
-        token, rank = line.split()
-        piece = base64.b64decode(token).strip().lower()
-        if 0 < len(piece) <= MAX_BYTES and len(piece.split()) == 1:
-            weights[piece] = weights.get(piece, 0) + 1 / (int(rank) + 100)
+def _start(tokenizer_json: bytes) -> Lattice:
+    """The existing vocabulary up to MAX_BYTES, each piece weighted by 1 / (place in the vocabulary + 100)."""
+    pieces = vocabulary_pieces(tokenizer_json)
+    weights = {piece: 1 / (number + 100) for piece, number in pieces.items() if len(piece[0]) <= MAX_BYTES}
     keys = piece_keys(weights)
     order = np.argsort(keys)
-    scores = np.log(np.array(list(weights.values()))[order])
-    return Lattice(keys[order], scores - np.log(np.exp(scores).sum()), log(0.25))
+    return Lattice(keys[order], np.array(list(weights.values()))[order])
 
 
 def _refit(words: DataFrame, lattice: Lattice) -> Lattice:
@@ -83,21 +83,33 @@ def _refit(words: DataFrame, lattice: Lattice) -> Lattice:
     shared = words.sparkSession.sparkContext.broadcast(lattice)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses, total = np.zeros(len(shared.value.keys)), 0
+        uses = np.zeros(len(shared.value.keys))
         for batch in batches:
-            total += batch.num_rows
             uses += shared.value.expected_counts(batch["word"].to_pylist())
         found = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(uses[found], total))], ["piece", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(uses[found])], ["piece", "uses"])
 
     rows = run_batches(words.select("word"), kernel, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
-    piece, uses = rows["piece"].to_numpy(), rows["uses"].to_numpy()
-    ends = uses[piece == -1].sum()
-    if not ends:
+    if not len(rows):
         return lattice
     counts = np.full(len(lattice.keys), 0.01)
-    counts[piece[piece >= 0]] += uses[piece >= 0]
-    return Lattice(lattice.keys, np.log(counts / counts.sum()), log(ends / (ends + uses[piece >= 0].sum())) if uses[piece >= 0].sum() > ends else log(0.5))
+    counts[rows["piece"].to_numpy()] += rows["uses"].to_numpy()
+    return Lattice(lattice.keys, counts)
+
+
+def _marginal(words: np.ndarray, scores: np.ndarray) -> float:
+    """Log-probability of a word sequence over all word distributions around the corpus-wide one.
+
+    Word by word, the expected share is (earlier uses in the text + PRIOR_WORDS
+    times the corpus-wide probability) over (words so far + PRIOR_WORDS).
+    """
+    order = np.argsort(words, kind="stable")
+    place = np.arange(len(words))
+    starts = np.concatenate([[True], words[order[1:]] != words[order[:-1]]]) if len(words) else place > 0
+    earlier = np.empty(len(words))
+    earlier[order] = place - np.maximum.accumulate(np.where(starts, place, 0))
+    prior = np.log(PRIOR_WORDS) + scores
+    return float((np.logaddexp(np.log(np.maximum(earlier, 1e-300)), prior) - np.log(place + PRIOR_WORDS)).sum())
 
 
 def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -124,9 +136,9 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch["n"].to_numpy()
-            spelled = np.exp(shared.value.score(batch["word"].to_pylist())) if batch.num_rows else np.zeros(0)
-            share = np.maximum(n - discount, 0) / (total + 1) + new_word * np.maximum(spelled, 1e-300)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n > 0), pa.array(np.log10(n + 1) - base_unit), pa.array(np.log10(word_share * share))], ["word", "known", "base", "score"])
+            whole = np.log(np.maximum(n - discount, 1e-300) / (total + 1))
+            spelled = np.log(new_word) + shared.value.score(batch["word"].to_pylist())
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n > 0), pa.array(np.log10(n + 1) - base_unit), pa.array(np.logaddexp(whole, spelled))], ["word", "known", "base", "score"])
 
     def score_block(group: pa.Table, words: pa.Table) -> pa.Table:
         place = dict(zip(words["word"].to_pylist(), range(len(words))))
@@ -135,7 +147,8 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
         for row, text in enumerate(group["text"]):
             own = text.as_py().lower().split()
             at = np.fromiter(map(place.__getitem__, own), np.int64, len(own))
-            found[row] = len(own), *values[at].sum(axis=0)
+            known, base, _ = values[at].sum(axis=0)
+            found[row] = len(own), known, base, _marginal(at, values[at, 2]) / log(10) + len(own) * log10(word_share)
         found += 1, texts > 0, end_base, log10(end_share)
         columns = [pa.array(found[:, 0].astype(np.int64)), pa.array(found[:, 1].astype(np.int64)), pa.array(np.full(len(group), tokens)), pa.array(found[:, 2]), pa.array(found[:, 3])]
         return pa.table([group["doc_id"], group["held_out"], *columns], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

@@ -1,8 +1,10 @@
 """Subword lattice: the total probability of a word over all its segmentations.
 
-Pieces are byte strings of at most seven bytes, so a piece and its length fit
-one 64-bit key and all substrings of many words are looked up at once.  Words
-of equal length are processed together as a matrix.
+A segmentation has any number of inner pieces and one final piece, which the
+vocabulary scores apart.  Pieces are byte strings of at most seven bytes, so a
+piece, its length and its role fit one 64-bit key and all substrings of many
+words are looked up at once.  Words of equal length are processed together as
+a matrix.
 """
 
 from __future__ import annotations
@@ -15,16 +17,20 @@ MAX_BYTES = 7
 _CELLS = 100_000
 
 
-def piece_keys(pieces: Iterable[bytes]) -> np.ndarray:
-    return np.array([int.from_bytes(piece, "big") | len(piece) << 56 for piece in pieces], np.uint64)
+_FINAL = np.uint64(1 << 63)
+
+
+def piece_keys(pieces: Iterable[tuple[bytes, bool]]) -> np.ndarray:
+    """Keys of pieces given as bytes and whether the piece ends a word."""
+    return np.array([int.from_bytes(piece, "big") | len(piece) << 56 | final << 63 for piece, final in pieces], np.uint64)
 
 
 class Lattice:
-    """Unigram scores of pieces; ``stop`` is the log-probability that a word ends after a piece."""
+    """Log-probabilities of the pieces, by sorted key."""
 
-    def __init__(self, keys: np.ndarray, scores: np.ndarray, stop: float) -> None:
-        self.keys, self.stop = keys, stop
-        self.scores = np.append(scores + np.log1p(-np.exp(stop)), -np.inf)  # the last place means "no piece"
+    def __init__(self, keys: np.ndarray, weights: np.ndarray) -> None:
+        self.keys = keys
+        self.scores = np.append(np.log(weights / weights.sum()), -np.inf)  # the last place means "no piece"
 
     def _arcs(self, words: list[bytes], length: int) -> list[np.ndarray]:
         """Piece number of every substring, by substring length."""
@@ -33,6 +39,7 @@ class Lattice:
         for size in range(1, min(MAX_BYTES, length) + 1):
             text = (text[:, : length - size + 1] << np.uint64(8)) | data[:, size - 1 :]
             wanted = text | np.uint64(size << 56)
+            wanted[:, -1] |= _FINAL
             place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
             arcs.append(np.where(self.keys[place] == wanted, place, len(self.keys)))
         return arcs
@@ -60,7 +67,7 @@ class Lattice:
         """Natural log-probability of each word (none may be empty)."""
         found = np.zeros(len(words))
         for place, same, length in self._by_length(words):
-            found[place] = self._forward(self._arcs(same, length), len(same), length)[:, -1] + self.stop
+            found[place] = self._forward(self._arcs(same, length), len(same), length)[:, -1]
         return found
 
     def expected_counts(self, words: list[bytes]) -> np.ndarray:

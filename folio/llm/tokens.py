@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 
 import numpy as np
@@ -11,6 +12,8 @@ import tiktoken
 #: Split pattern and end-of-text token of the byte-level vocabularies.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
+#: Suffix of the tokens that end a word, in vocabularies that mark word ends.
+WORD_END = "</w>"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -22,6 +25,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a vocabulary file: itself where printable, else the next from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(k) if k in printable else chr(next(others)) for k in range(256)]
+
+
+def vocabulary_pieces(tokenizer_json: bytes) -> dict[tuple[bytes, bool], int]:
+    """Ids of a vocabulary with marked word ends, by the piece's bytes and whether it ends a word."""
+    byte = {letter: k for k, letter in enumerate(byte_letters())}
+    found = json.loads(tokenizer_json)
+    special = {token["content"] for token in found["added_tokens"]}
+    bodies = ((token.removesuffix(WORD_END), token.endswith(WORD_END), number) for token, number in found["model"]["vocab"].items() if token not in special)
+    return {(bytes(byte[letter] for letter in body), final): number for body, final, number in bodies if body}
+
+
 class ByteTokenizer:
     """Encoder built from a rank file; the end-of-text marker inside a text becomes its own token."""
 

@@ -28,23 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.common import run_batches
-from folio.llm.tokens import tokenizer_file
+from folio.llm.tokens import WORD_END, byte_letters, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-_END = "</w>"
 _ALONE = 0xFFFF
 _MEMO_WORDS = 300_000
 _BATCH_WORDS = 200_000
 
 
-def _byte_letters() -> list[str]:
-    """The printable letter that stands for each byte: itself where printable, else the next from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(k) if k in printable else chr(next(others)) for k in range(256)]
-
-
 class WordEncoder:
     """Encoder and decoder built from a tokenizer file's vocabulary and merges."""
 
@@ -54,8 +46,8 @@ class WordEncoder:
         self.ranks = {tuple(merge if isinstance(merge, list) else merge.split(" ")): rank for rank, merge in enumerate(found["model"]["merges"])}
         self.special = {token["content"]: token["id"] for token in found["added_tokens"]}
         self.tokens = {number: token for token, number in [*self.ids.items(), *self.special.items()]}
-        self.longest = max(len(token.removesuffix(_END)) for token in self.ids)
-        self.letters = _byte_letters()
+        self.longest = max(len(token.removesuffix(WORD_END)) for token in self.ids)
+        self.letters = byte_letters()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pairs: dict[int, bool] = {}
         self.memo: dict[str, tuple[bytes, bytes, int]] = {token: self._entry([number]) for token, number in self.special.items()}
@@ -81,7 +73,7 @@ class WordEncoder:
         ids, start, size = [], 0, len(word)
         while start < size:
             for end in range(min(size, start + self.longest), start, -1):
-                token = self.ids.get(word[start:end] if end < size else word[start:] + _END)
+                token = self.ids.get(word[start:end] if end < size else word[start:] + WORD_END)
                 if token is not None:
                     break
             ids.append(token)
@@ -107,8 +99,8 @@ class WordEncoder:
 
     @staticmethod
     def _symbols(text: str) -> list[str]:
-        body = text.removesuffix(_END)
-        return [*body[:-1], body[-1] + _END] if body != text else [*text]
+        body = text.removesuffix(WORD_END)
+        return [*body[:-1], body[-1] + WORD_END] if body != text else [*text]
 
     def _fits(self, pair: int) -> bool:
         """Whether BPE gives exactly this pair (or single token) for the joined text."""
@@ -118,8 +110,6 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode new words together and keep the results."""
-        if len(self.memo) + len(words) > _MEMO_WORDS:
-            self.memo = {token: self.memo[token] for token in self.special}
         words = sorted(words)
         texts = ["".join(self.letters[byte] for byte in word.encode("utf-8", "surrogatepass")) for word in words]
         proposed = [self._greedy(text) for text in texts]
@@ -136,7 +126,7 @@ class WordEncoder:
                 self.pairs[pair] = self._fits(pair)
         fits = np.fromiter((self.pairs[pair] for pair in kinds.tolist()), bool, len(kinds))
         for number in np.unique(owner[checked][~fits[kind]]).tolist():
-            proposed[number] = self._merge(self._symbols(texts[number] + _END))
+            proposed[number] = self._merge(self._symbols(texts[number] + WORD_END))
         self.memo.update(zip(words, map(self._entry, proposed)))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes, int]]:
@@ -152,12 +142,12 @@ class WordEncoder:
         yield from self._finish(split)
 
     def _finish(self, split: list[list[str]]) -> Iterator[tuple[bytes, bytes, int]]:
-        new = set().union(*split) - self.memo.keys()
+        words = set().union(*split)
+        new = {word for word in words if word not in self.memo}
+        if len(self.memo) + len(new) > _MEMO_WORDS:  # a full memo starts again
+            self.memo, new = {token: self.memo[token] for token in self.special}, words - self.special.keys()
         if new:
             self.learn(new)
-            new = set().union(*split) - self.memo.keys()  # a full memo starts again
-            if new:
-                self.learn(new)
         for words in split:
             found = [self.memo[word] for word in words]
             yield b"".join([ids for ids, _, _ in found]), b" ".join([text for _, text, _ in found]), sum([n for _, _, n in found])
