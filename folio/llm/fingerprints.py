@@ -45,8 +45,8 @@ def _terms(text: Column) -> Column:
 def text_fingerprints(rows: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` (which must tell rows apart) and the ``fingerprint`` of each row's text, as a signed long."""
     terms = rows.select(*keys, F.explode(_terms(F.coalesce(F.col(text), F.lit("")))).alias("term"))
-    weight = F.least(F.octet_length("term.a"), F.lit(MAX_WORD_WEIGHT)) + F.coalesce(F.least(F.octet_length("term.b"), F.lit(MAX_WORD_WEIGHT)), F.lit(0))
-    votes = terms.select(*keys, F.xxhash64("term.a", "term.b").alias("hash"), weight.cast("long").alias("weight"))
+    sizes = [F.least(F.coalesce(F.octet_length(word), F.lit(0)), F.lit(MAX_WORD_WEIGHT)) for word in ("term.a", "term.b")]
+    votes = terms.select(*keys, F.xxhash64("term.a", "term.b").alias("hash"), (sizes[0] + sizes[1]).cast("long").alias("weight"))
     lanes = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(F.lit(_LANES)) * F.col("weight")).alias(f"lane{bit}") for bit in range(32)]
     counted = votes.groupBy(*keys).agg(F.sum("weight").alias("total"), *lanes)
 

@@ -57,6 +57,7 @@ _NOTHING = ("", 0.0)
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){2,}(?!\S)")
 _EDGE = ".,;:?\"'()[]{}<>*&%#-_~/\\"
 _PLAIN = re.compile(r"[^\W\d_]*")
+_DECORATION = re.compile(r"^([$!|+@])\1+|([$!|+@])\2+$")  # a run of one symbol around a word
 _TRIPLE = re.compile(r"(.)\1\1")
 
 
@@ -110,12 +111,9 @@ class Restorer:
 
     def word(self, token: str) -> str:
         """The word in a lower-case token: plain words as they are, disguised ones decoded."""
-        bare = token.strip(_EDGE)
+        bare = _DECORATION.sub("", token.strip(_EDGE)).rstrip("!").strip(_EDGE)
         if _PLAIN.fullmatch(bare) and not _TRIPLE.search(bare):
             return bare
-        plain = bare.strip("!|$+@")
-        if _PLAIN.fullmatch(plain) and not _TRIPLE.search(plain) and len(bare) - len(plain) > 1:
-            return plain  # runs of symbols around a word are decoration
         return self.decode(bare) if any(c.isalpha() or c in LOOKALIKES for c in bare) else ""
 
 
