@@ -35,6 +35,7 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\
 _ALONE = 0xFFFF
 _MEMO_WORDS = 300_000
 _BATCH_WORDS = 200_000
+_LONG_WORD = 200
 
 
 class WordEncoder:
@@ -81,9 +82,25 @@ class WordEncoder:
         return ids
 
     def _merge(self, symbols: list[str]) -> list[int]:
-        """Exact BPE: repeatedly join the adjacent pair that was learned first."""
+        """Exact BPE: repeatedly join the adjacent pair that was learned first, from the left."""
+        if len(symbols) > _LONG_WORD:
+            return self._merge_long(symbols)
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
+        while ranks and (lowest := min(ranks)) < never:
+            place = ranks.index(lowest)
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+            del ranks[place]
+            if place < len(ranks):
+                ranks[place] = rank((symbols[place], symbols[place + 1]), never)
+            if place:
+                ranks[place - 1] = rank((symbols[place - 1], symbols[place]), never)
+        return [self.ids[symbol] for symbol in symbols]
+
+    def _merge_long(self, symbols: list[str]) -> list[int]:
+        """The same for very long words: one pass joins all places of a pair."""
         while len(symbols) > 1:
-            first = min(zip(symbols, symbols[1:]), key=lambda pair: self.ranks.get(pair, len(self.ranks)))
+            first = min(set(zip(symbols, symbols[1:])), key=lambda pair: self.ranks.get(pair, len(self.ranks)))
             if first not in self.ranks:
                 break
             joined, place = [], 0
