@@ -122,7 +122,7 @@ def nearest_by_cosine(
     zero-score items that can reach a top-k list.
     """
     edges = cosine_edges(matrix, item, key, other, seeds)
-    limit_k = k if isinstance(k, int) else 100
+    limit_k = k if isinstance(k, int) else pad_size
     order = [desc_score("similarity_score"), F.col(other).asc()]
     best = top_k(edges, item, order, limit_k, rank_col="_r").drop("_r")
     if pad:

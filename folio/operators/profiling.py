@@ -46,8 +46,9 @@ def quality_score(null_share: Column) -> Column:
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Number of distinct rows over ``cols`` (nulls compare equal), as a scalar subquery."""
-    return df.select(*cols).distinct().agg(F.count(F.lit(1))).scalar()
+    """Number of distinct rows over ``cols`` (nulls compare equal, NaN counts as null), as a scalar subquery."""
+    fractional = {c for c, kind in df.dtypes if kind in ("double", "float")}
+    return df.select(*[nan_to_null(c).alias(c) if c in fractional else F.col(c) for c in cols]).distinct().agg(F.count(F.lit(1))).scalar()
 
 
 def profile_table(df: DataFrame, name: str, exclude: Sequence[str] = ("seq",)) -> DataFrame:

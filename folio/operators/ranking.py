@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_K = 100
+
+def largest_k(requests: DataFrame, k: str) -> int:
+    """The largest size that any request asks for (at least 1), to bound partial results without cutting an answer."""
+    return max(int(requests.agg(F.max(k)).first()[0] or 1), 1)
 
 
 def top_k(
@@ -23,12 +26,13 @@ def top_k(
     order: Sequence[Column],
     k: int | Column | str,
     rank_col: str = "rank",
-    max_k: int = MAX_K,
+    max_k: int | None = None,
 ) -> DataFrame:
     """Keep the first ``k`` rows of each ``by`` group in ``order``; add a 1-based rank.
 
     ``k`` may be a literal or a per-row column (such as a request's size); a
-    column is bounded by ``max_k``.
+    column needs ``max_k``, its largest value, for the partial limit; without it
+    all rows of a group are ranked.
     """
     by = [by] if isinstance(by, str) else list(by)
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
@@ -36,7 +40,9 @@ def top_k(
     if isinstance(k, int):
         return ranked.filter(F.col(rank_col) <= F.lit(k))
     kc = F.col(k) if isinstance(k, str) else k
-    return ranked.filter(F.col(rank_col) <= F.lit(max_k)).filter(F.col(rank_col) <= kc)
+    if max_k is not None:
+        ranked = ranked.filter(F.col(rank_col) <= F.lit(max_k))
+    return ranked.filter(F.col(rank_col) <= kc)
 
 
 def desc_score(col: str, digits: int = 6) -> Column:

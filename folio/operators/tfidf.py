@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.operators import pairs
-from folio.operators.ranking import desc_score, top_k
+from folio.operators.ranking import desc_score, largest_k, top_k
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # Largest vocabulary of the presets; sets the block size of the text kernel.
@@ -229,7 +229,7 @@ def score_queries(
     qs = queries if queries is not None else query_postings.select(query_col).distinct()
     qrows = sparse_rows(query_postings, vocabulary, qs, query_col)
     drows = sparse_rows(doc_postings, vocabulary, doc_ids, id_col)
-    limit = 100 if isinstance(k, str) else k
+    limit = largest_k(qs, k) if isinstance(k, str) else k
     res = sparse_inner_product_topk(
         qrows.withColumnRenamed(query_col, "_q"),
         drows.withColumnRenamed(id_col, "_c"),

@@ -53,10 +53,13 @@ def audit_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.audit_isbns(books).select("seq", "isbn", "isbn_clean", "kind", "valid")
 
 
-def train_test_split(spark: SparkSession, data_dir: str, train_size: float = 0.8, seed: int = 42) -> DataFrame:
-    """Exact-size seeded train / test membership of the cleaned ratings."""
+def train_test_split(spark: SparkSession, data_dir: str, train_size: float = 0.8, seed: int = 42, out: str | None = None) -> DataFrame:
+    """Exact-size seeded train / test membership of the cleaned ratings; both sets go to folder ``out`` if given."""
     clean = cleaning.clean_ratings(tables.ratings(spark, data_dir))
-    return cleaning.train_test_split(clean, ["seq"], train_size, seed).select("seq", "split")
+    split = cleaning.train_test_split(clean, ["seq"], train_size, seed)
+    if out:
+        split.write.partitionBy("split").parquet(out)
+    return split.select("seq", "split")
 
 
 def user_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

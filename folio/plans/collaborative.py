@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.text import is_blank, strip
 from folio.operators import collaborative as cf
-from folio.operators.ranking import minmax_within
+from folio.operators.ranking import largest_k, minmax_within
 from folio.plans.catalog import ACTIVE_RATINGS_CTE
 from folio.plans.requests import requests_of_kind
 from folio.sources import tables
@@ -101,14 +101,15 @@ def cold_start_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_collaborative(reqs: DataFrame, m: DataFrame) -> DataFrame:
     """Answer (request_id, user_id, k) rows from matrix ``m``; see cold_start_fallback."""
+    limit = largest_k(reqs, "k")
     known = m.filter(F.col("rating") > 0).select("user_id").distinct()
     warm = reqs.join(known, "user_id", "left_semi")
     cold = reqs.join(known, "user_id", "left_anti")
-    recs = cf.recommend_for_users(m, users=warm.select("user_id"), k=100)
+    recs = cf.recommend_for_users(m, users=warm.select("user_id"), k=limit)
     warm_out = warm.join(recs, "user_id").filter(F.col("rank") <= F.col("k")).select(
         "request_id", "rank", "title", F.col("predicted_rating").alias("score"), F.lit("collaborative").alias("source")
     )
-    ranked = cf.popular_items(m, k=100)
+    ranked = cf.popular_items(m, k=limit)
     cold_out = cf.cut_ranked_list(cold.select("request_id", "k"), ranked).select(
         "request_id", "rank", "title", F.col("popularity_score").alias("score"), F.lit("popular").alias("source")
     )

@@ -11,6 +11,7 @@ from folio.functions.text import is_blank, strip
 from folio.operators import collaborative as cf
 from folio.operators import content as cops
 from folio.operators import hybrid, tfidf, validation
+from folio.operators.ranking import largest_k
 from folio.plans import collaborative as collab_jobs
 from folio.plans import content as content_jobs
 from folio.plans.requests import requests_of_kind, valid_k
@@ -98,7 +99,7 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
         "request_id", "title", F.col("similarity_score").alias("score"), "rank"
     )
     by_pop = rest.filter(F.col("preferences").isNull())
-    popular = cops.popular_content(models.content, k=200).join(titles, "book_id").filter(F.col("title").isNotNull())
+    popular = cops.popular_content(models.content, k=largest_k(reqs, "n")).join(titles, "book_id").filter(F.col("title").isNotNull())
     pop_list = cf.cut_ranked_list(by_pop.select("request_id", "n"), popular.select("rank", "title", "similarity_score"), "n").select(
         "request_id", "title", F.col("similarity_score").alias("score"), "rank"
     )

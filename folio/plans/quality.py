@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.operators import profiling, validation
 from folio.sources import tables
@@ -80,9 +81,11 @@ def validate_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_user_rows(tables.readers(spark, data_dir))
 
 
-def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation report of the raw catalog (one row)."""
-    report, _ = validation.catalog_report(tables.books(spark, data_dir))
+def catalog_report(spark: SparkSession, data_dir: str, invalid_path: str | None = None) -> DataFrame:
+    """Validation report of the raw catalog (one row); its first invalid rows go to ``invalid_path`` if given."""
+    report, invalid = validation.catalog_report(tables.books(spark, data_dir))
+    if invalid_path:
+        invalid.write.parquet(invalid_path)
     return report
 
 
@@ -91,9 +94,13 @@ def ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.ratings_report(tables.ratings(spark, data_dir))
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity and failed rules of every recommendation request."""
-    return validation.validate_requests(tables.requests(spark, data_dir))
+def validate_requests(spark: SparkSession, data_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Validity and failed rules of every recommendation request; invalid ones go to ``errors_path`` if given."""
+    requests = tables.requests(spark, data_dir)
+    checked = validation.validate_requests(requests)
+    if errors_path:
+        requests.join(checked.filter(~F.col("valid")).select("request_id", "violations"), "request_id").write.parquet(errors_path)
+    return checked
 
 
 # Test SQL (DuckDB) for the summaries and record checks.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folio.functions.numbers import parse_decimal
+from folio.functions.numbers import parse_decimal, parse_integer
 from folio.operators.cleaning import HEADER_RENAMES
 
 LEGACY_ENCODING = "ISO-8859-1"
@@ -175,5 +175,6 @@ def read_content(spark: SparkSession, path: str, types: dict[str, str] = CONTENT
         elif t in ("double", "float"):
             cols.append(parse_decimal(n).alias(n))
         else:
-            cols.append(parse_decimal(n).cast(t).alias(n))
+            # Whole numbers stay exact; a double would round long ids.
+            cols.append(F.coalesce(parse_integer(n).cast(t), parse_decimal(n).cast(t)).alias(n))
     return df.select(*cols)
