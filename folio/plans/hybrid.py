@@ -76,8 +76,8 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
 
     Each side takes 2k candidates.  Collaborative: neighbour recommendations
     for a known reader, popular titles for an unknown one, nothing without a
-    user.  Content: text neighbours of the seed book when it is known, else
-    preference matching, else popular content.
+    user.  Content: text neighbours of the seed book, none if the catalog
+    lacks it; without a seed book preference matching, else popular content.
     """
     reqs = reqs.withColumn("n", F.col("k") * 2)
     with_user = reqs.filter(~is_blank("user_id")).select("request_id", strip("user_id").alias("user_id"), F.col("n").alias("k"))
@@ -87,7 +87,7 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     known_books = models.content.select("book_id")
     by_book = reqs.filter(F.col("book_id").isNotNull()).join(known_books, "book_id", "left_semi")
     book_list = _content_list_for_books(by_book.select("request_id", "book_id", "n"), models)
-    rest = reqs.join(by_book.select("request_id"), "request_id", "left_anti")
+    rest = reqs.filter(F.col("book_id").isNull())
     by_pref = rest.filter(F.col("preferences").isNotNull())
     texts = cops.preference_text(by_pref)
     qpost = tfidf.transform(texts, models.tfidf.vocabulary, "request_id", "preference_text")
@@ -119,9 +119,6 @@ def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid_answers(reqs, fit_models(spark, data_dir))
 
 
-RESULT_COLUMNS = ("request_id", "kind", "rank", "title", "book_id", "score")
-
-
 @dataclass
 class BatchResult:
     results: DataFrame
@@ -132,9 +129,10 @@ class BatchResult:
 def answer_batch(requests: DataFrame, models: Models) -> BatchResult:
     """Answer mixed collaborative, content, hybrid and search requests in one job.
 
-    Invalid requests and kinds outside the batch go to ``errors`` with their
-    reasons; the other requests are answered branch by branch and the
-    branches are concatenated.  ``summary`` counts successes and failures.
+    Invalid requests, kinds outside the batch and content requests for unknown
+    books go to ``errors`` with their reasons; the other requests are answered
+    branch by branch and the branches are concatenated.  ``summary`` counts
+    successes and failures.
     """
     checked = validation.validate_requests(requests)
     batch_kinds = ("collaborative", "content", "hybrid", "search")
@@ -145,6 +143,8 @@ def answer_batch(requests: DataFrame, models: Models) -> BatchResult:
         "kind",
         F.when(F.col("valid"), F.array(F.lit("unsupported_kind_in_batch"))).otherwise(F.col("violations")).alias("reasons"),
     )
+    unknown = ok.filter(F.col("kind") == "content").join(models.content.select("book_id"), "book_id", "left_anti")
+    errors = errors.unionByName(unknown.select("request_id", "kind", F.array(F.lit("unknown_book")).alias("reasons")))
     collab_reqs = requests_of_kind(ok, "collaborative", 10).select("request_id", strip("user_id").alias("user_id"), "k")
     collab = collab_jobs.answer_collaborative(collab_reqs, models.matrix).select(
         "request_id", F.lit("collaborative").alias("kind"), "rank", "title", F.lit(None).cast("bigint").alias("book_id"), "score"
@@ -161,17 +161,22 @@ def answer_batch(requests: DataFrame, models: Models) -> BatchResult:
         "request_id", F.lit("search").alias("kind"), "rank", "title", "book_id", F.col("relevance_score").alias("score")
     )
     results = collab.unionByName(content).unionByName(hyb).unionByName(search)
-    answered = ok.select("request_id")
     n_total = requests.agg(F.count(F.lit(1))).scalar()
-    summary = answered.agg(F.count(F.lit(1)).alias("n_succeeded")).select(
-        "n_succeeded", (n_total - F.col("n_succeeded")).alias("n_failed"), n_total.alias("n_requests")
+    summary = errors.agg(F.count(F.lit(1)).alias("n_failed")).select(
+        (n_total - F.col("n_failed")).alias("n_succeeded"), "n_failed", n_total.alias("n_requests")
     )
     return BatchResult(results, errors, summary)
 
 
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every collaborative, content, hybrid and search request answered in one job."""
-    return answer_batch(tables.requests(spark, data_dir), fit_models(spark, data_dir)).results
+    """Every collaborative, content, hybrid and search request answered in one job.
+
+    A failed request has one row with its ``reasons`` and no title; every row
+    carries the batch's counts of succeeded and failed requests.
+    """
+    batch = answer_batch(tables.requests(spark, data_dir), fit_models(spark, data_dir))
+    rows = batch.results.unionByName(batch.errors, allowMissingColumns=True)
+    return rows.select("*", *[batch.summary.select(name).scalar().alias(name) for name in ("n_succeeded", "n_failed")])
 
 
 def _preferences_hash(p: Column) -> Column:
@@ -274,8 +279,6 @@ def refresh_snapshot(
     det = cops.item_details(chosen.filter(F.col("kind") == "details").select("request_id", "book_id"), models.content).filter(F.col("found")).select(
         "request_id", F.lit(1).cast("bigint").alias("rank"), "title", "book_id", F.lit(None).cast("double").alias("score")
     )
-    from folio.session import materialize
-
     answers = materialize(batch.drop("kind").unionByName(sim).unionByName(pop).unionByName(det))
     lists = answers.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "title", "book_id", "score"))).alias("recommendations")
@@ -289,13 +292,13 @@ def refresh_snapshot(
     return plan
 
 
-def refresh_results(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, invalidate: str | None = None) -> DataFrame:
-    """Plan of the new results snapshot; the snapshot itself is written under the shared work folder."""
+def refresh_results(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, invalidate: str | None = None, out: str | None = None) -> DataFrame:
+    """Plan of the new results snapshot; the snapshot itself goes to folder ``out``, by default a new work folder."""
     from folio.session import work_dir
 
     reqs = tables.requests(spark, data_dir)
     stored = tables.result_cache(spark, data_dir)
-    out = work_dir(spark, "results-snapshot")
+    out = out or work_dir(spark, "results-snapshot")
     plan = refresh_snapshot(reqs, stored, fit_models(spark, data_dir), out, as_of, invalidate)
     return plan.select("cache_key", "kind", "action", "stored_at")
 
