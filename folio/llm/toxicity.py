@@ -7,8 +7,8 @@ letters it may stand for, or nothing, at a cost, and a Viterbi search finds
 the likeliest letters under a character trigram model of the corpus.
 
 The restored words are scored.  Words and word stems whose labelled documents
-are mostly toxic form a lexicon, each with its log-odds; the sum over a
-document's distinct words is calibrated to a probability.  Near copies of a
+are toxic more often than others form a lexicon, each with its log-odds; the
+sum over a document's distinct words is calibrated to a probability.  Near copies of a
 labelled text count once, so that one often-copied text teaches no words.
 
 Defined results: a null text is empty and scores like any text without
@@ -35,6 +35,8 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
 #: The lexicon is learned from at most this many labelled documents and has at most so many words.
 SAMPLE_ROWS, LEXICON_WORDS = 12_000, 5000
+#: Smallest log-odds of a lexicon word.
+MIN_WEIGHT = 1.0
 _MEMO_WORDS = 300_000
 #: Besides itself, a longer word counts under its first letters, so that inflected forms share evidence.
 STEM_LETTERS = (5, 7)
@@ -169,8 +171,9 @@ def _labelled_words(docs: DataFrame, labels: DataFrame, letters: np.ndarray, sam
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn the letter model from all texts and the lexicon from labels outside the held-out fold.
 
-    A word enters the lexicon if, at 2.5 standard errors, at least half of its
-    documents are toxic.
+    A word's weight is the lowest log-odds, at 2.5 standard errors, of its
+    documents being toxic, above those of all documents.  Moderate weights
+    count too, since toxic texts often hold several such words.
     """
     letters = letter_model(docs)
     sample = _labelled_words(docs, labels, letters, sample_rows).persist()
@@ -178,14 +181,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     share, z = F.col("toxic") / F.col("n"), 2.5
     spread = F.sqrt(share * (1 - share) / F.col("n") + z * z / (4 * F.col("n") * F.col("n")))
     lowest = (share + z * z / (2 * F.col("n")) - z * spread) / (1 + z * z / F.col("n"))
-    odds = F.log((F.col("toxic") + 0.5) / (F.col("n") - F.col("toxic") + 0.5)) - F.lit(float(np.log((toxic + 0.5) / (rows - toxic + 0.5))))
+    odds = F.log(lowest / (1 - lowest)) - F.lit(float(np.log((toxic + 0.5) / (rows - toxic + 0.5))))
     stems = [F.transform(F.filter("words", lambda word: F.length(word) > size), lambda word: F.concat(F.substring(word, 1, size), F.lit("-"))) for size in STEM_LETTERS]
     lexicon = (
         sample.select("target", F.explode(F.array_distinct(F.concat("words", *stems))).alias("term"))
         .groupBy("term")
         .agg(F.sum("target").alias("toxic"), F.count(F.lit(1)).alias("n"))
-        .filter(lowest >= 0.5)
+        .filter("toxic > 0")
         .select("term", odds.alias("odds"), "toxic")
+        .filter(F.col("odds") >= MIN_WEIGHT)
         .orderBy(F.desc("toxic"), "term")
         .limit(LEXICON_WORDS)
     )
