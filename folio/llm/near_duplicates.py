@@ -33,6 +33,8 @@ from folio.session import store
 
 #: Words in a shingle and the largest number of differing bits of a link.
 SHINGLE_WORDS, MAX_BITS = 4, 4
+#: Bound on the nodes whose links are spread over tasks, and the fewest links of such a node.
+HUBS, HUB_LINKS = 10_000, 100
 _SEED = 42
 _SMALL_RUN = 8
 
@@ -137,21 +139,30 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two contractions until nothing changes: every node hands its
     larger neighbours, then its smaller ones, to the smallest node it knows.
     Links are written to the shared folder after each round.
+
+    A node with very many links would gather in one task.  At most HUBS nodes
+    can hold more than one link in HUBS, so the smallest neighbours of these
+    are broadcast and their links stay where they are.
     """
 
-    def smallest(edges: DataFrame) -> DataFrame:
-        return edges.withColumn("root", F.least("node", F.min("other").over(Window.partitionBy("node"))))
+    def smallest(edges: DataFrame, count: int) -> DataFrame:
+        least = F.least("node", "low").alias("root")
+        hubs = edges.groupBy("node").agg(F.min("other").alias("low"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > max(count / HUBS, HUB_LINKS)).select("node", least)
+        marked = edges.join(F.broadcast(hubs), "node", "left")
+        few = marked.filter("root is null").select("node", "other", F.least("node", F.min("other").over(Window.partitionBy("node"))).alias("root"))
+        return marked.filter("root is not null").select("node", "other", "root").unionByName(few)
 
     edges, state = store(links, "links"), None
+    count = edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = smallest(both).filter("other > node").select(F.col("other").alias("node"), F.col("root").alias("other")).distinct()
-        small = smallest(large).select(F.explode(F.array("node", "other")).alias("node"), F.col("root").alias("other")).filter("node <> other").distinct()
+        large = smallest(both, 2 * count).filter("other > node").select(F.col("other").alias("node"), F.col("root").alias("other")).distinct()
+        small = smallest(large, 2 * count).select(F.explode(F.array("node", "other")).alias("node"), F.col("root").alias("other")).filter("node <> other").distinct()
         edges = store(small, "links")
         seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if seen == state:
             return edges.select("node", F.col("other").alias("root"))
-        state = seen
+        state, count = seen, seen[0]
 
 
 def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
