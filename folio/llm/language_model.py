@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.common import fold_of, run_batches, whole_texts
-from folio.llm.lattice import MAX_BYTES, Lattice, piece_keys
+from folio.llm.lattice import Lattice, piece_keys
 from folio.llm.tokens import tokenizer_file, vocabulary_pieces
 from folio.session import store
 
@@ -70,9 +70,8 @@ def _count_words(group: pa.Table) -> pa.Table:
 
 
 def _start(tokenizer_json: bytes) -> Lattice:
-    """The existing vocabulary up to MAX_BYTES, each piece weighted by 1 / (place in the vocabulary + 100)."""
-    pieces = vocabulary_pieces(tokenizer_json)
-    weights = {piece: 1 / (number + 100) for piece, number in pieces.items() if len(piece[0]) <= MAX_BYTES}
+    """The whole existing vocabulary, each piece weighted by 1 / (place in the vocabulary + 100)."""
+    weights = {piece: 1 / (number + 100) for piece, number in vocabulary_pieces(tokenizer_json).items()}
     keys = piece_keys(weights)
     order = np.argsort(keys)
     return Lattice(keys[order], np.array(list(weights.values()))[order])

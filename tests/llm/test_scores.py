@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from folio.llm import fingerprints, language_model, packing, toxicity, url_lists, word_bpe
 from folio.llm.lattice import Lattice, piece_keys
-from folio.llm.tokens import tokenizer_file
+from folio.llm.tokens import tokenizer_file, vocabulary_pieces
 from tests.llm.conftest import SCHEMA, prose
 
 
@@ -36,6 +36,16 @@ def test_lattice_sums_over_all_segmentations():
     assert np.isclose(uses[np.searchsorted(keys[order], piece_keys([(b"ab", True)])[0])], share[b"ab", True] / total(b"ab"))
 
 
+def test_lattice_uses_long_pieces():
+    vocabulary = tokenizer_file(language_model.VOCABULARY)
+    assert len(language_model._start(vocabulary).keys) == len(vocabulary_pieces(vocabulary))
+    pieces = [(bytes([letter]), final) for letter in b"abcdefghijklmnopqrstuvwxyz" for final in (False, True)] + [(b"understand", False), (b"standing", True)]
+    keys = piece_keys(pieces)
+    order = np.argsort(keys)
+    share = 1 / len(pieces)
+    assert np.allclose(np.exp(Lattice(keys[order], np.ones(len(keys))).score([b"understanding"])), share**4 + share**6 + share**13, rtol=1e-9, atol=0)
+
+
 def test_scores_of_odd_rows(spark, documents, odd_rows):
     rows = {(r.doc_id, r.n_tokens): r for r in language_model.score_documents(documents(odd_rows, clashing=True)).collect()}
     assert len(rows) == len({(i, len((text or "").split())) for i, text in odd_rows})
