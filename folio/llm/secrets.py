@@ -3,9 +3,9 @@
 Fixed patterns find assignments (``token = "…"``), cloud access keys and long
 hexadecimal strings; a looser one finds other opaque tokens.  Every candidate
 string is then counted over the whole corpus by distinct owners and distinct
-documents.  A string that many owners hold is a copied example; one that few
-hold looks live.  Pattern finds are always reported, opaque tokens only if
-they look live.
+documents.  A string that many owners or very many documents hold is a copied
+example; any other looks live.  Pattern finds are always reported, opaque
+tokens only if they look live.
 
 Everything runs as DataFrame expressions.  Positions count code points.
 
@@ -24,6 +24,8 @@ from folio.session import store
 
 #: Strings held by more distinct owners than this are widely copied examples.
 MAX_OWNERS = 4
+#: So are strings held by more distinct documents than this, however few owners these have.
+MAX_DOCUMENTS = 100
 MASK = "[secret]"
 
 #: Kind, pattern, group that holds the secret, its smallest length; in the order in which ties are listed.
@@ -74,7 +76,7 @@ def _candidates(docs: DataFrame, owner: str) -> DataFrame:
 def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """One row per find: ``doc_id``, ``text_key``, ``rank`` (of KINDS), ``start``, ``end``, ``secret``, ``live``.
 
-    The owner counts cover all candidates of the corpus; both distinct counts
+    The counts cover all candidates of the corpus; both distinct counts
     are pre-aggregated, so a string in a third of all documents does not
     gather in one task.
     """
@@ -88,7 +90,7 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
         .filter((F.length("secret") >= F.col("least")) & ((F.col("rank") < _BASE) | _opaque(F.col("secret"))))
         .withColumn("start", F.col("end") - F.col("size"))
     )
-    live = F.col("n_owners") <= MAX_OWNERS
+    live = (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_documents") <= MAX_DOCUMENTS)
     return spans.join(owners, "secret").filter((F.col("rank") < _BASE) | live).select("doc_id", "text_key", "rank", "start", "end", "secret", live.alias("live"))
 
 

@@ -109,6 +109,14 @@ def test_secret_positions_and_owner_counts(spark):
     assert masked[1] == f'é token = "{secrets.MASK}" and PASSWORD: abc' and masked[3] is None and masked[10] == rows[4][1]
 
 
+def test_a_secret_in_very_many_documents_of_one_owner_is_an_example(spark):
+    often, seldom = "AKIA" + "EXAMPLE7" * 2, "AKIA" + "Q4" * 8  # made up for the test
+    rows = [(k, f"key {often}", "one") for k in range(secrets.MAX_DOCUMENTS + 1)] + [(1000 + k, f"key {seldom}", "one") for k in range(secrets.MAX_DOCUMENTS)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {(row.secret, row.live) for row in secrets.find_secrets(docs).collect()} == {(often, False), (seldom, True)}
+    assert {row.text for row in secrets.mask_live_secrets(docs).collect()} == {f"key {often}", f"key {secrets.MASK}"}
+
+
 def stages(labels):
     return {
         "quality": lambda docs: quality.keep_good(docs, quality.fit_quality(docs, labels)),
