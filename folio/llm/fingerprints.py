@@ -7,7 +7,7 @@ say more.  Similar texts get fingerprints that differ in few bits.
 The search cuts fingerprints into blocks, two more than the radius, so that
 any two within the radius agree in at least two blocks.  One table per pair
 of blocks, keyed by those blocks' bits, finds them all; whole distances are
-verified in the join.
+verified in the join.  A fixed share of the documents is searched among all.
 
 Everything runs as DataFrame expressions.  Two bit counts share one 64-bit
 sum, so a document's votes take 32 ordinary sums with map-side aggregation.
@@ -27,11 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.common import WHITE
+from folio.session import store
 
 #: Longest word length, in bytes, that adds to a term's weight.
 MAX_WORD_WEIGHT = 16
 #: Documents per range when texts are brought next to their successors, and the largest number of ranges.
 RANGE_ROWS, MAX_RANGES = 2000, 4096
+#: Documents whose id is divisible by this are searched among all, up to so many differing bits.
+SEARCH_EVERY, RADIUS = 20, 3
 _STEP = 64
 _LANES = 0x0000000100000001
 
@@ -142,6 +145,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     )
 
 
+def count_near(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``n_near``: how many other rows have a ``fingerprint`` (hexadecimal) at most RADIUS bits away.
+
+    It is null for documents that are not searched, see SEARCH_EVERY.
+    """
+    searched = F.coalesce(F.col("doc_id") % SEARCH_EVERY == 0, F.lit(False))
+    prints = rows.select(searched.alias("searched"), F.conv("fingerprint", 16, -10).cast("long").alias("fingerprint"))
+    held = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
+    near = search_fingerprints(prints.filter("searched"), prints, RADIUS).join(held, "fingerprint").groupBy("query").agg((F.sum("n") - 1).alias("n_near"))
+    counts = near.select(F.lower(F.lpad(F.hex("query"), 16, "0")).alias("fingerprint"), "n_near")
+    found = rows.filter(searched).join(counts, "fingerprint", "left").select(*rows.columns, "n_near")
+    return found.unionByName(rows.filter(~searched).withColumn("n_near", F.lit(None).cast("long")))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of the folder's documents, compared with an edited copy and with the next document."""
-    return compare_with_edits(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Fingerprints of the folder's documents, compared with an edited copy, the next document and, for some, all others."""
+    return count_near(store(compare_with_edits(spark.read.parquet(f"{data_dir}/documents.parquet")), "fingerprints"))

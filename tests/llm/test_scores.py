@@ -113,6 +113,17 @@ def test_block_tables_find_every_close_fingerprint(spark):
     assert sorted(got) == sorted({(a, b) for a in values for b in values if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3})
 
 
+def test_documents_are_searched_among_all(spark, tmp_path, documents):
+    text = prose(7, 400)
+    rows = [(20, text), (21, text), (22, text + " end"), (40, prose(8)), (41, prose(9)), (None, prose(10)), (60, None), (61, "")]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    prints = [int(row.fingerprint, 16) for row in got]
+    want = {row.doc_id: sum((int(row.fingerprint, 16) ^ other).bit_count() <= 3 for other in prints) - 1 if row.doc_id in (20, 40, 60) else None for row in got}
+    assert {row.doc_id: row.n_near for row in got} == want and len(got) == len(rows)
+    assert want[20] >= 1 and want[40] == 0 and want[60] == 1
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     def day(n):
         return datetime(2024, 1, n)
