@@ -4,7 +4,10 @@ Writers hide insults by look-alike symbols (``1d10t``), by spacing and dots
 (``i d i o t``) and by repetition (``idiooot``).  A token with such marks is
 read as a noisy channel's output: a lattice gives for each character the
 letters it may stand for, or nothing, at a cost, and a Viterbi search finds
-the likeliest letters under a character trigram model of the corpus.
+the likeliest letters under a character trigram model of the corpus.  So are
+doubled letters in words that the corpus vocabulary does not know.  In spaced
+characters, word breaks are arcs of a lattice over the vocabulary, and split
+words (``stu pid``) are joined if the vocabulary knows the whole but not all parts.
 
 The restored words are scored.  Words and word stems whose labelled documents
 are toxic more often than others form a lexicon, each with its log-odds; the
@@ -23,6 +26,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,8 @@ SAMPLE_ROWS, LEXICON_WORDS = 12_000, 5000
 #: Smallest log-odds of a lexicon word.
 MIN_WEIGHT = 1.0
 _MEMO_WORDS = 300_000
+#: The vocabulary has at most so many words, each used at least so often.
+KNOWN_WORDS, KNOWN_USES = 100_000, 5
 #: Besides itself, a longer word counts under its first letters, so that inflected forms share evidence.
 STEM_LETTERS = (5, 7)
 
@@ -48,19 +54,20 @@ LOOKALIKES = {
 }
 #: Costs (negative log-probabilities) of reading a look-alike, dropping one, dropping another symbol, dropping a repeated letter.
 _LOOKALIKE_COST, _LOST_COST, _DROP_COST, _REPEAT_COST = 1.0, 6.0, 1.5, 0.5
+#: Cost of a spaced character outside all known words, and the highest cost of the marks within one word.
+_UNKNOWN_COST, _MOST_COST = 15.0, 12.0
 _LETTERS = 28  # 0: word edge, 1 to 26: a to z, 27: any other letter
 
 _CLASS = np.zeros(256, np.int64)
 _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27
 
-_NOTHING = ("", 0.0)
-
 _SPACED = re.compile(r"(?<!\S)\S(?:[ ._*-]\S){2,}(?!\S)")
 _EDGE = ".,;:?\"'()[]{}<>*&%#-_~/\\"
 _PLAIN = re.compile(r"[^\W\d_]*")
 _DECORATION = re.compile(r"^([$!|+@])\1+|([$!|+@])\2+$")  # a run of one symbol around a word
-_TRIPLE = re.compile(r"(.)\1\1")
+_DOUBLE = re.compile(r"(.)\1")
+_LONG_RUN = re.compile(r"(.)\1{2,}")
 
 
 def _letter(character: str) -> int:
@@ -86,11 +93,23 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(cube / cube.sum(axis=2, keepdims=True))
 
 
+def known_words(docs: DataFrame) -> dict[str, float]:
+    """The most frequent words of all texts, each with its negative log-probability."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rows = words.filter(F.col("n") >= KNOWN_USES).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    total = sum(row["n"] for row in rows)
+    return {row["word"]: float(np.log(total / row["n"])) for row in rows}
+
+
 class Restorer:
     """Viterbi decoder from disguised tokens to words."""
 
-    def __init__(self, model: np.ndarray) -> None:
+    def __init__(self, model: np.ndarray, known: dict[str, float] | None = None) -> None:
         self.cost = (-model).tolist()
+        self.known = known or {}
+        self.prefixes = {word[:size] for word in self.known for size in range(1, len(word) + 1)}
+        self.longest = max(map(len, self.known), default=0)
+        self.memo: dict[str, str] = {}
 
     def decode(self, token: str) -> str:
         """The likeliest letters behind the token's characters."""
@@ -114,29 +133,88 @@ class Restorer:
     def word(self, token: str) -> str:
         """The word in a lower-case token: plain words as they are, disguised ones decoded."""
         bare = _DECORATION.sub("", token.strip(_EDGE)).rstrip("!").strip(_EDGE)
-        if _PLAIN.fullmatch(bare) and not _TRIPLE.search(bare):
+        if bare in self.known or _PLAIN.fullmatch(bare) and not _DOUBLE.search(bare):
             return bare
         return self.decode(bare) if any(c.isalpha() or c in LOOKALIKES for c in bare) else ""
 
+    def _spellings(self, characters: str, start: int) -> Iterator[tuple[int, str, float]]:
+        """Known words that the characters from ``start`` may stand for: end, word and cost."""
+        partial = {"": 0.0}
+        for end in range(start, len(characters)):
+            character = characters[end]
+            options = [(character, 0.0)] if character.isalpha() else [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
+            reached: dict[str, float] = {}
+            for word, cost in partial.items():
+                steps = [(word + new, cost + price) for new, price in options if word + new in self.prefixes]
+                if word and not character.isalpha():
+                    steps.append((word, cost + (_LOST_COST if options else _DROP_COST)))
+                elif word and character == word[-1]:
+                    steps.append((word, cost + _REPEAT_COST))
+                for text, total in steps:
+                    if total <= min(_MOST_COST, reached.get(text, _MOST_COST)):
+                        reached[text] = total
+            if not reached:
+                return
+            partial = reached
+            yield from ((end + 1, word, cost + self.known[word]) for word, cost in partial.items() if word in self.known)
+
+    def spaced(self, run: str) -> set[str]:
+        """The likeliest words behind characters that stand apart; those outside all known words are decoded together."""
+        characters = _LONG_RUN.sub(r"\1\1", run[::2])
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(float("inf"), 0, "")] * len(characters)
+        for start in range(len(characters)):
+            so_far = best[start][0]
+            for end, word, cost in [(start + 1, "", _UNKNOWN_COST), *self._spellings(characters, start)]:
+                if so_far + cost < best[end][0]:
+                    best[end] = so_far + cost, start, word
+        words, rest, end = set(), "", len(characters)
+        while end:
+            _, start, word = best[end]
+            if word:
+                words.update((word, self.word(rest)))
+                rest = ""
+            else:
+                rest = characters[start] + rest
+            end = start
+        return words | {self.word(rest)}
+
+    def words(self, text: str) -> set[str]:
+        """Distinct words of a text, with those behind spaced characters and split words."""
+        text = text.lower()
+        if len(self.memo) > _MEMO_WORDS:
+            self.memo.clear()
+        row = []
+        for token in text.split():
+            if token not in self.memo:
+                self.memo[token] = self.word(token)
+            row.append(self.memo[token])
+        found = set(row)
+        for run in _SPACED.finditer(text):
+            found |= self.spaced(run.group())
+        for start, (joined, after) in enumerate(zip(row, row[1:]), 1):
+            if joined and after and joined + after in self.prefixes:
+                strange = joined not in self.known
+                for part in row[start : start + self.longest]:
+                    joined += part
+                    if not part or joined not in self.prefixes:
+                        break
+                    strange = strange or part not in self.known
+                    if strange and joined in self.known:
+                        found.add(joined)
+        return found - {""}
+
 
 def _terms(word: str) -> list[str]:
     """The word and its stems; a stem ends in a dash."""
     return [word, *(word[:size] + "-" for size in STEM_LETTERS if len(word) > size)] if word else []
 
 
-def _tokens(text: str) -> set[str]:
-    """Distinct lower-case tokens; characters standing apart also count as one joined token."""
-    text = text.lower()
-    tokens = set(text.split())
-    tokens.update("".join(found.group().split()) for found in _SPACED.finditer(text))
-    return tokens
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Letter model, log-odds of the lexicon words, and the calibration of their sum."""
+    """Letter model, vocabulary, log-odds of the lexicon words, and the calibration of their sum."""
 
     letters: np.ndarray
+    known: dict[str, float]
     lexicon: dict[str, float]
     slope: float
     offset: float
@@ -149,17 +227,18 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.slope * total + self.offset))))
 
 
-def _labelled_words(docs: DataFrame, labels: DataFrame, letters: np.ndarray, sample_rows: int) -> DataFrame:
+def _labelled_words(docs: DataFrame, labels: DataFrame, letters: np.ndarray, known: dict[str, float], sample_rows: int) -> DataFrame:
     """``target`` and distinct restored ``words`` of the labelled sample, one row per group of near copies."""
+    shared = docs.sparkSession.sparkContext.broadcast((letters, known))
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(letters)
+        restore = Restorer(*shared.value)
         for batch in batches:
             signs, words = [], []
             for raw in batch["text"]:
                 own = raw.as_py().lower().split()
                 signs.append(min((zlib.crc32(b" ".join(own[k : k + 3])) for k in range(max(1, len(own) - 2))), default=0))
-                words.append(sorted({restore.word(token) for token in _tokens(raw.as_py().decode("utf-8", "replace"))} - {""}))
+                words.append(sorted(restore.words(raw.as_py().decode("utf-8", "replace"))))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(signs, pa.int64()), batch["target"], pa.array(words, pa.list_(pa.string()))], ["doc_id", "sign", "target", "words"])
 
     sample = labelled_sample(docs, labels.filter(fold_of("doc_id", FOLDS) != HELD_OUT_FOLD), "toxic", sample_rows)
@@ -175,8 +254,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     documents being toxic, above those of all documents.  Moderate weights
     count too, since toxic texts often hold several such words.
     """
-    letters = letter_model(docs)
-    sample = _labelled_words(docs, labels, letters, sample_rows).persist()
+    letters, known = letter_model(docs), known_words(docs)
+    sample = _labelled_words(docs, labels, letters, known, sample_rows).persist()
     toxic, rows = sample.agg(F.coalesce(F.sum("target"), F.lit(0)), F.count(F.lit(1))).first()
     share, z = F.col("toxic") / F.col("n"), 2.5
     spread = F.sqrt(share * (1 - share) / F.col("n") + z * z / (4 * F.col("n") * F.col("n")))
@@ -193,7 +272,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         .orderBy(F.desc("toxic"), "term")
         .limit(LEXICON_WORDS)
     )
-    model = ToxicityModel(letters, {row["term"]: row["odds"] for row in lexicon.collect()}, 1.0, 0.0)
+    model = ToxicityModel(letters, known, {row["term"]: row["odds"] for row in lexicon.collect()}, 1.0, 0.0)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,21 +302,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(shared.value.letters)
-        memo: dict[str, tuple[str, float]] = {}
+        restore = Restorer(shared.value.letters, shared.value.known)
+        weight = lru_cache(_MEMO_WORDS)(shared.value.weight)
         for batch in batches:
             scores = []
             for text in batch["text"].to_pylist():
-                tokens = _tokens(text)
-                for token in tokens:
-                    if token not in memo:
-                        word = restore.word(token)
-                        weight = shared.value.weight(word)
-                        memo[token] = (word, weight) if weight else _NOTHING
-                found = {memo[token] for token in tokens}
-                scores.append(shared.value.probability(sum(weight for _, weight in sorted(found))))
-                if len(memo) > _MEMO_WORDS:
-                    memo.clear()
+                scores.append(shared.value.probability(sum(sorted(map(weight, restore.words(text))))))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(scores, pa.float64()), pa.array([int(score >= THRESHOLD) for score in scores], pa.int32())], ["doc_id", "held_out", "score", "predicted"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (fold_of("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"))

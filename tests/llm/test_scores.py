@@ -60,6 +60,13 @@ def test_disguised_words_are_restored(documents, disguised, word):
     assert toxicity.Restorer(model).word(disguised) == word
 
 
+@pytest.mark.parametrize("disguised, word", [("idioot", "idiot"), ("iiddiioott", "idiot"), ("such a i d i o t", "idiot"), ("y o u i d i o t", "idiot"), ("y o u 1 d i i o t", "idiot"), ("a stu pid plan", "stupid"), ("st up 1d", "stupid")])
+def test_doubled_spaced_and_split_words_are_restored(documents, disguised, word):
+    # the corpus and the disguised words are made up for the test
+    docs = documents([(1, "you idiot such a stupid plan the idiom did riot up " * 50)])
+    assert word in toxicity.Restorer(toxicity.letter_model(docs), toxicity.known_words(docs)).words(disguised)
+
+
 def test_toxic_words_are_learned_and_found_in_disguise(spark, documents, odd_rows):
     rows = [(k, prose(k) + (" you moron" if k % 2 else "")) for k in range(1, 161)] + [(1001, prose(500) + " m0r0n"), (1002, prose(501) + " m o r o n"), (1003, prose(502))]
     labels = spark.createDataFrame([(k, k % 2) for k in range(1, 161)], "doc_id long, toxic int")
