@@ -47,6 +47,11 @@ class ByteTokenizer:
     def __init__(self, rank_file: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines()) if token}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
+        self.pieces = [piece for piece, _ in sorted(ranks.items(), key=lambda item: item[1])]
 
     def __call__(self, text: str) -> np.ndarray:
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+
+    def plain(self, text: str) -> np.ndarray:
+        """Ids of the text where the end-of-text marker counts as ordinary letters."""
+        return self._encoding.encode_to_numpy(text, allowed_special=set(), disallowed_special=()).astype(np.int64)
