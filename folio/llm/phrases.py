@@ -41,7 +41,7 @@ INSIDE_PERCENT = 80
 #: Scores are shares in parts of this number; two equal parts that only occur together reach half of it.
 SCALE = 2_000_000
 #: Bytes of text in a block, and bytes of text whose fingerprints one task adds up.
-BLOCK_BYTES, RANGE_BYTES = 16 << 20, 8 << 20
+BLOCK_BYTES, RANGE_BYTES = 8 << 20, 8 << 20
 _CHUNK = 1 << 20
 
 _BREAK = np.zeros(256, bool)
@@ -162,9 +162,10 @@ def _send(buckets: int):
         for batch in batches:
             for block, lang, raw in zip(batch["block"].to_pylist(), batch["lang"].to_pylist(), batch["text"]):
                 words = WordSequence(raw.as_py(), lang, hasher)
-                keys, counts = np.unique(np.concatenate([words.fingerprints(size)[1] for size in range(1, MAX_WORDS + 1)]), return_counts=True)
-                if len(keys):
-                    yield sent_rows(block, keys, counts, buckets)
+                for size in range(1, MAX_WORDS + 1):
+                    keys, counts = np.unique(words.fingerprints(size)[1], return_counts=True)
+                    if len(keys):
+                        yield sent_rows(block, keys, counts, buckets)
 
     return kernel
 
