@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.common import run_batches, whole_texts
-from folio.llm.tallies import KEY_BITS, SENT, block_totals, received, sent_rows
+from folio.llm.tallies import SENT, block_totals, ranged, received_keys, received_totals, sent_rows
 from folio.llm.tokens import ByteTokenizer, tokenizer_file
 from folio.session import ship_code, store
 
@@ -36,10 +36,7 @@ BLOCK_BYTES, RUN_BYTES, MOST_LINKS = 8 << 20, 1 << 20, 1 << 21
 #: Bytes of text whose pairs one task adds up.
 RANGE_BYTES = 16 << 20
 
-#: Pairs are spread evenly over the key range by an odd factor, which its inverse undoes.
-_SPREAD = 0x9E3779B97F4B
-_UNSPREAD = pow(_SPREAD, -1, 1 << KEY_BITS)
-_MASK = np.uint64((1 << KEY_BITS) - 1)
+_SPREAD, _LOW = np.uint64(0x9E3779B1), np.uint64(0xFFFFFFFF)
 
 _ENCODED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, same binary, same_n binary, other binary, other_n binary"
 
@@ -64,6 +61,8 @@ class Aligner:
         self.tables = [self.first.pieces, self.second.pieces]
         self.sizes = [np.array(list(map(len, pieces))) for pieces in self.tables]
         place = {piece: k for k, piece in reversed(list(enumerate(self.second.pieces)))}
+        if len(self.first.pieces) * len(self.second.pieces) > 1 << 32:
+            raise ValueError("pairs of ids must fit 32 bits")
         self.same = np.array([place.get(piece, -1) for piece in self.first.pieces])
         self.written = np.array([b"%d%c" % (k, mark) for pieces, marks in zip(self.tables, (b",|", b",;")) for mark in marks for k in range(len(pieces))], object)
 
@@ -99,11 +98,11 @@ class Aligner:
 
         exact = self.same[a] == b
         columns = []
-        for chosen, codes, kind in ((exact, a, "<u4"), (~exact, a * len(self.second.pieces) + b, "<u8")):
-            keys, place = np.unique(owner[chosen] << 40 | codes[chosen], return_inverse=True)
+        for chosen, codes in ((exact, a), (~exact, a * len(self.second.pieces) + b)):
+            keys, place = np.unique(owner[chosen] << 32 | codes[chosen], return_inverse=True)
             uses = np.bincount(place, weight[chosen], len(keys)).astype("<u8")
-            cuts = np.searchsorted(keys >> 40, np.arange(len(pairs) + 1))
-            codes = (keys & ((1 << 40) - 1)).astype(kind)
+            cuts = np.searchsorted(keys >> 32, np.arange(len(pairs) + 1))
+            codes = (keys & 0xFFFFFFFF).astype("<u4")
             columns += [[part[x:y].tobytes() for x, y in zip(cuts, cuts[1:])] for part in (codes, uses)]
         n_links = np.bincount(document, held[0] * held[1], len(pairs)).astype(np.int64)
         n_groups = np.bincount(document, minlength=len(pairs))
@@ -187,16 +186,21 @@ def _same_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["a", "n"])
 
 
-def _send(buckets: int):
+def _pair_keys(codes: np.ndarray, ranges: int) -> np.ndarray:
+    codes = codes.astype(np.uint64)
+    return ranged(codes * _SPREAD & _LOW, codes, ranges)
+
+
+def _send(ranges: int):
     """Kernel: the other links of each block, with the number of documents that hold them."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = batch["block"].to_numpy()
             for block in np.unique(blocks).tolist():
-                codes, _ = _numbers(batch["other"].filter(pa.array(blocks == block)), "<u8")
+                codes, _ = _numbers(batch["other"].filter(pa.array(blocks == block)), "<u4")
                 if len(codes):
-                    yield sent_rows(block, *np.unique(codes * np.uint64(_SPREAD) & _MASK, return_counts=True), buckets)
+                    yield sent_rows(block, *np.unique(_pair_keys(codes, ranges), return_counts=True))
 
     return kernel
 
@@ -207,8 +211,8 @@ def _largest(width: int):
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, int] = {}
         for batch in batches:
-            keys, totals = received(pa.Table.from_batches([batch]))
-            a = ((keys * np.uint64(_UNSPREAD) & _MASK) // np.uint64(width)).astype(np.int64)
+            answers = pa.Table.from_batches([batch])
+            a, totals = ((received_keys(answers) & _LOW) // np.uint64(width)).astype(np.int64), received_totals(answers)
             most = np.zeros(int(a.max(initial=-1)) + 1, np.int64)
             np.maximum.at(most, a, totals)
             for one in np.flatnonzero(most).tolist():
@@ -233,22 +237,23 @@ def align_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
     same = _vector(run_batches(encoded.select("same"), _same_documents, "a long, n long").groupBy("a").agg(F.sum("n").alias("n")).toArrow(), n_first)
     size = encoded.agg(F.coalesce(F.sum(F.length("other")), F.lit(0))).first()[0]
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    pairs = store(block_totals(run_batches(encoded.select("block", "other"), _send(buckets), SENT)), "aligned-pairs")
-    others = run_batches(pairs.select("keys", "totals"), _largest(n_second), "a long, n long").groupBy("a").agg(F.max("n").alias("n")).toArrow()
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
+    pairs = store(block_totals(run_batches(encoded.select("block", "other"), _send(ranges), SENT)), "aligned-pairs")
+    others = run_batches(pairs.select("range", "keys", "totals"), _largest(n_second), "a long, n long").groupBy("a").agg(F.max("n").alias("n")).toArrow()
     vectors = spark.sparkContext.broadcast((same, np.maximum(same, _vector(others, n_first))))  # as long as the vocabulary
 
     def weigh(rows: pa.Table, totals: pa.Table) -> pa.Table:
         same, best = vectors.value
-        keys, counts = received(totals)
+        keys, first = np.unique(received_keys(totals), return_index=True)
+        counts = received_totals(totals)[first]
         sums = np.zeros((2, len(rows)), np.int64)
-        for kind, width in (("same", "<u4"), ("other", "<u8")):
-            codes, held = _numbers(rows[kind], width)
+        for kind in ("same", "other"):
+            codes, held = _numbers(rows[kind], "<u4")
             uses = _numbers(rows[f"{kind}_n"], "<u8")[0].astype(np.int64)
             if kind == "same":
                 a, count = codes, same[codes]
             else:
-                a, count = codes // np.uint64(n_second), counts[np.searchsorted(keys, codes * np.uint64(_SPREAD) & _MASK)]
+                a, count = codes // np.uint32(n_second), counts[np.searchsorted(keys, _pair_keys(codes, ranges))]
             running = np.append(0, np.cumsum(held))
             for row, values in enumerate((uses * (count == best[a]), uses * count)):
                 sums[row] += np.diff(np.append(0, np.cumsum(values))[running])

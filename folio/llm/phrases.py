@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.common import run_batches
 from folio.llm.spans import SpanHasher
-from folio.llm.tallies import KEY_BITS, SENT, block_totals, received, sent_rows
+from folio.llm.tallies import SENT, block_totals, ranged, received_keys, sent_rows
 from folio.session import ship_code, store
 
 #: Most words of a phrase, its fewest occurrences, and phrases returned for each language.
@@ -81,8 +81,8 @@ def gather_blocks(docs: DataFrame, lang: str = "lang") -> DataFrame:
 class WordSequence:
     """The words of one block: byte offsets, hashes and the number of the piece that each stands in."""
 
-    def __init__(self, raw: bytes, lang: str, hasher: SpanHasher) -> None:
-        self.raw, self.hasher = raw, hasher
+    def __init__(self, raw: bytes, lang: str, hasher: SpanHasher, ranges: int) -> None:
+        self.raw, self.hasher, self.ranges = raw, hasher, ranges
         self.data = np.frombuffer(raw, np.uint8)
         self.seed = np.uint64(xxhash.xxh64_intdigest(lang))
         inside = np.zeros(len(raw) + 2, bool)
@@ -102,7 +102,9 @@ class WordSequence:
         """First word and fingerprint of every sequence of ``size`` words within one piece."""
         first = np.arange(max(0, len(self.hashes) - size + 1))
         first = first[self.piece[first] == self.piece[first + size - 1]]
-        return first, (self.hasher(self.hashes, first, first + size) + self.seed) * _MIX >> np.uint64(64 - KEY_BITS)
+        mixed = (self.hasher(self.hashes, first, first + size) + self.seed) * _MIX
+        mixed ^= mixed >> np.uint64(32)
+        return first, ranged(mixed >> np.uint64(32), mixed & np.uint64(0xFFFFFFFF), self.ranges)
 
     def unsure_words(self) -> np.ndarray:
         """Words whose hash also belongs to another word of the block, found by comparing their bytes."""
@@ -154,29 +156,35 @@ class WordSequence:
                 yield self.phrase(start, size), size, 1
 
 
-def _send(buckets: int):
+def _send(ranges: int):
     """Kernel: the fingerprints of each block with their counts."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
             for block, lang, raw in zip(batch["block"].to_pylist(), batch["lang"].to_pylist(), batch["text"]):
-                words = WordSequence(raw.as_py(), lang, hasher)
+                words = WordSequence(raw.as_py(), lang, hasher, ranges)
                 for size in range(1, MAX_WORDS + 1):
                     keys, counts = np.unique(words.fingerprints(size)[1], return_counts=True)
                     if len(keys):
-                        yield sent_rows(block, keys, counts, buckets)
+                        yield sent_rows(block, keys, counts)
 
     return kernel
 
 
-def _write_phrases(block: pa.Table, keys: pa.Table) -> pa.Table:
-    hasher, columns = SpanHasher(), ([], [], [], [])
-    for lang, raw in zip(block["lang"].to_pylist(), block["text"]):
-        for phrase, size, count in WordSequence(raw.as_py(), lang, hasher).frequent(received(keys)[0]):
-            for column, value in zip(columns, (lang, phrase, size, count)):
-                column.append(value)
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "size", "a"])
+def _write(ranges: int):
+    """Kernel over one block and the keys it got back: its frequent phrases as text."""
+
+    def kernel(block: pa.Table, answers: pa.Table) -> pa.Table:
+        hasher, columns = SpanHasher(), ([], [], [], [])
+        keys = np.unique(received_keys(answers))
+        for lang, raw in zip(block["lang"].to_pylist(), block["text"]):
+            for phrase, size, count in WordSequence(raw.as_py(), lang, hasher, ranges).frequent(keys):
+                for column, value in zip(columns, (lang, phrase, size, count)):
+                    column.append(value)
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "size", "a"])
+
+    return kernel
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,10 +200,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataF
     """All sequences of one to MAX_WORDS words with at least ``min_count`` occurrences, and the words of each language."""
     blocks = store(gather_blocks(docs), "phrase-blocks")
     size = blocks.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    keys = block_totals(run_batches(blocks, _send(buckets), SENT), min_count)
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
+    keys = block_totals(run_batches(blocks, _send(ranges), SENT), min_count).drop("totals")
     ship_code()
-    written = blocks.groupBy("block").cogroup(keys.groupBy("block")).applyInArrow(_write_phrases, "lang string, phrase string, size int, a long")
+    written = blocks.groupBy("block").cogroup(keys.groupBy("block")).applyInArrow(_write(ranges), "lang string, phrase string, size int, a long")
     counts = written.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).filter(F.col("a") >= min_count)
     words = run_batches(blocks.select("lang", "text"), _count_words, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
     return store(counts, "phrase-counts"), words
