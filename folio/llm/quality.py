@@ -34,6 +34,7 @@ MIN_PROBABILITY = 0.35
 SAMPLE_ROWS = 5000
 _BUCKET_BITS = 15
 _BUCKETS = 1 << _BUCKET_BITS
+_CHUNK = 1 << 19
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -120,28 +121,39 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     target = rows["target"].to_numpy().astype(np.float64)
     if len(np.unique(target)) < 2:
         return None
-    return _train(target, [np.frombuffer(x.as_py(), np.int32) for x in rows["buckets"]], [np.frombuffer(x.as_py(), np.float32) for x in rows["shares"]])
+    sizes = pc.binary_length(rows["buckets"]).to_numpy() // 4
+    buckets, shares = (np.frombuffer(b"".join(value.as_py() for value in rows[name]), kind) for name, kind in (("buckets", np.int32), ("shares", np.float32)))
+    del rows
+    return _train(target, sizes, buckets, shares)
 
 
-def _train(target: np.ndarray, buckets: list[np.ndarray], shares: list[np.ndarray]) -> QualityModel:
-    """Logistic regression by adaptive gradient steps on three rows of four; the fourth calibrates."""
+def _train(target: np.ndarray, sizes: np.ndarray, buckets: np.ndarray, shares: np.ndarray) -> QualityModel:
+    """Logistic regression by adaptive gradient steps on three rows of four; the fourth calibrates.
+
+    The rows' entries lie end to end, ``sizes`` of them for each row, and are
+    gone through in chunks of whole rows, so that working memory stays small.
+    """
     held = np.arange(len(target)) % 4 == 3
     if len(np.unique(target[held])) < 2 or len(np.unique(target[~held])) < 2:
         held = np.zeros(len(target), dtype=bool)
-    sizes = np.array([len(b) for b in buckets])
-    row, index, share = np.repeat(np.arange(len(target)), sizes), np.concatenate(buckets), np.concatenate(shares)
-    fit = ~held[row]
+    ends = np.append(0, np.cumsum(sizes))
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], _CHUNK)), len(target)))
+    chunks = [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(cuts, cuts[1:])]
+
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(np.repeat(np.arange(rows.stop - rows.start), sizes[rows]), weights[buckets[own]] * shares[own], rows.stop - rows.start) for rows, own in chunks])
+
     weights, step, bias = np.zeros(2 * _BUCKETS), np.zeros(2 * _BUCKETS), 0.0
     for _ in range(60):
-        margin = np.bincount(row, weights[index] * share, len(target)) + bias
-        error = np.where(held, 0, 1 / (1 + np.exp(-margin)) - target)
-        slope = np.bincount(index[fit], (error[row] * share)[fit], 2 * _BUCKETS) + 1e-4 * weights
+        error = np.where(held, 0, 1 / (1 + np.exp(-margins(weights) - bias)) - target)
+        slope = 1e-4 * weights
+        for rows, own in chunks:
+            slope += np.bincount(buckets[own], np.repeat(error[rows], sizes[rows]) * shares[own], 2 * _BUCKETS)
         step += slope**2
         weights -= 2 * slope / np.sqrt(step + 1e-12)
         bias -= 2 * error.mean()
-    margin = np.bincount(row, weights[index] * share, len(target))
     chosen = held if held.any() else ~held
-    return QualityModel(weights.astype(np.float32), *_calibrate(margin[chosen], target[chosen]))
+    return QualityModel(weights.astype(np.float32), *_calibrate(margins(weights)[chosen], target[chosen]))
 
 
 def _calibrate(margin: np.ndarray, target: np.ndarray) -> tuple[float, float]:

@@ -95,11 +95,27 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
 
 
 def mask_live_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
-    """``docs`` with every live-looking secret in its texts replaced by MASK; copied examples stay."""
-    longest = F.transform(F.array_sort(F.collect_set(F.struct((-F.length("secret")).alias("size"), "secret"))), lambda s: s["secret"])
-    secrets = find_secrets(docs, owner).filter("live").groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).agg(longest.alias("__secrets"))
-    joined = docs.withColumn("__text", F.xxhash64("text")).join(secrets, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__key")), "left")
-    masked = F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(F.aggregate("__secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK))))
+    """``docs`` with every live-looking secret replaced by MASK where it was found; copied examples stay.
+
+    The secret is the end of its find; secrets that overlap get one mask.
+    """
+    earlier = Window.partitionBy("doc_id", "text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    places = (
+        find_secrets(docs, owner)
+        .filter("live")
+        .select("doc_id", "text_key", (F.col("end") - F.length("secret")).alias("start"), "end")
+        .withColumn("done", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "done"))).alias("__places"), F.max("end").alias("__last"))
+    )
+    joined = docs.withColumn("__text", F.xxhash64("text")).join(places, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__key")), "left")
+
+    def piece(place: Column) -> Column:
+        """The text since the last secret, then the mask; nothing for a secret that begins within another."""
+        return F.when(place["start"] >= place["done"], F.concat(F.substring("text", place["done"] + 1, place["start"] - place["done"]), F.lit(MASK))).otherwise(F.lit(""))
+
+    rest = F.substring("text", F.col("__last") + 1, F.length("text"))
+    masked = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.concat(F.array_join(F.transform("__places", piece), ""), rest))
     return joined.withColumn("text", masked).select(*[F.col(f"`{name}`") for name in docs.columns])
 
 

@@ -126,6 +126,13 @@ def stages(labels):
     }
 
 
+def test_masks_only_where_the_secret_stands(documents):
+    """The credentials are made up for the test."""
+    text = "é token: cation and higher education, secret: 0123456789abcdef0123456789abcdef end"
+    masked = secrets.mask_live_secrets(documents([(1, text)])).first().text
+    assert masked == f"é token: {secrets.MASK} and higher education, secret: {secrets.MASK} end"
+
+
 @pytest.mark.parametrize("name", ["quality", "lines", "near duplicates", "secrets"])
 def test_filters_pass_odd_rows_and_foreign_columns(spark, documents, odd_rows, labels, name):
     docs = documents(odd_rows, clashing=True)
