@@ -41,7 +41,7 @@ INSIDE_PERCENT = 80
 #: Scores are shares in parts of this number; two equal parts that only occur together reach half of it.
 SCALE = 2_000_000
 #: Bytes of text in a block, and bytes of text whose fingerprints one task adds up.
-BLOCK_BYTES, RANGE_BYTES = 8 << 20, 8 << 20
+BLOCK_BYTES, RANGE_BYTES = 4 << 20, 4 << 20
 _CHUNK = 1 << 20
 
 _BREAK = np.zeros(256, bool)
