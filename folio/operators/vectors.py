@@ -200,11 +200,12 @@ def sparse_inner_product_topk(
     return ranked.select(F.col("qid").alias(query_id), "rank", F.col("cid").alias(cand_id), "score")
 
 
-def similar_by_embedding(vectors: DataFrame, k: int = 10, dim: int = 64, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """For every stored vector, the k nearest other books; score 1 / (1 + squared distance)."""
+def similar_by_embedding(vectors: DataFrame, k: int = 10, dim: int = 64, block_rows: int = DEFAULT_BLOCK_ROWS, seeds: DataFrame | None = None) -> DataFrame:
+    """For every stored vector, or those of ``seeds``, the k nearest other books; score 1 / (1 + squared distance)."""
     conformed = vectors.select("book_id", vec_fn.conform("embedding", dim).alias("embedding"))
+    queries = conformed if seeds is None else conformed.join(seeds.select("book_id"), "book_id", "left_semi")
     res = knn(
-        conformed.withColumnRenamed("book_id", "qid_"),
+        queries.withColumnRenamed("book_id", "qid_"),
         conformed.withColumnRenamed("book_id", "cid_"),
         k,
         "qid_",

@@ -7,47 +7,61 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions.numbers import nan_to_null
 from folio.functions.text import is_blank, strip
 from folio.operators import collaborative as cf
 from folio.operators import content as cops
 from folio.operators import hybrid, tfidf, validation
+from folio.operators import vectors as vops
 from folio.operators.ranking import largest_k
 from folio.plans import collaborative as collab_jobs
 from folio.plans import content as content_jobs
+from folio.plans.models import Models, load_hybrid, save_hybrid
 from folio.plans.requests import requests_of_kind, valid_k
-from folio.sources import tables
-
-
-@dataclass
-class Models:
-    """The fitted tables every answer draws on."""
-
-    matrix: DataFrame
-    tfidf: tfidf.TfidfModel
-    content: DataFrame
+from folio.session import materialize, work_dir
+from folio.sources import model_store, tables
 
 
 def fit_models(spark: SparkSession, data_dir: str) -> Models:
     """Fit the matrix and the TF-IDF model once and checkpoint them for the many branches."""
-    from folio.session import materialize
-
     return Models(
         materialize(collab_jobs.matrix(spark, data_dir)),
         content_jobs.fit_model(spark, data_dir),
         tables.content(spark, data_dir),
+        tables.vectors(spark, data_dir),
     )
 
 
-def _content_list_for_books(seeds: DataFrame, models: Models, size_col: str = "n") -> DataFrame:
-    """Text neighbours of ``(request_id, book_id, n)`` seeds as ``(request_id, title, score, rank)``."""
-    ids = models.content.select("book_id")
-    books = seeds.select("book_id").distinct()
-    lists = tfidf.similar_by_text(models.tfidf.postings, ids, k=200, seeds=books, vocabulary=models.tfidf.vocabulary)
-    rows = seeds.join(lists, "book_id").filter(F.col("rank") <= F.col(size_col))
-    titles = models.content.select(F.col("book_id").alias("other_book_id"), "title")
-    return rows.join(titles, "other_book_id").filter(F.col("title").isNotNull()).select(
-        "request_id", "title", F.col("similarity_score").alias("score"), "rank"
-    )
+def ready_models(spark: SparkSession, data_dir: str, model_root: str | None) -> Models:
+    """The promoted version of the saved models under ``model_root``; without a root, models fitted now."""
+    return fit_models(spark, data_dir) if model_root is None else load_hybrid(spark, model_store.promoted_path(spark, model_root))
+
+
+def _text_neighbours(books: DataFrame, models: Models) -> DataFrame:
+    lists = tfidf.similar_by_text(models.tfidf.postings, models.content.select("book_id"), k=200, seeds=books, vocabulary=models.tfidf.vocabulary)
+    return lists.select("book_id", "rank", "other_book_id", "similarity_score")
+
+
+def _stored_neighbours(books: DataFrame, models: Models) -> DataFrame:
+    """Neighbours by stored embedding; by text for books without one."""
+    if models.vectors is None:
+        return _text_neighbours(books, models)
+    vectors = models.vectors.join(models.content.select("book_id"), "book_id", "left_semi")
+    embedded = vectors.filter(F.col("embedding").isNotNull()).select("book_id")
+    near = vops.similar_by_embedding(vectors, k=200, seeds=books.join(embedded, "book_id", "left_semi"))
+    return near.select("book_id", "rank", "other_book_id", "similarity_score").unionByName(_text_neighbours(books.join(embedded, "book_id", "left_anti"), models))
+
+
+def _with_titles(ranked: DataFrame, models: Models) -> DataFrame:
+    """``(request_id, title, score, rank, book_id)`` of a content list; books without a title are left out."""
+    rows = ranked.join(models.content.select("book_id", "title"), "book_id").filter(F.col("title").isNotNull())
+    return rows.select("request_id", "title", F.col("similarity_score").alias("score"), "rank", "book_id")
+
+
+def _content_list_for_books(seeds: DataFrame, models: Models, neighbours=_text_neighbours) -> DataFrame:
+    """The content list of ``(request_id, book_id, n)`` seeds: each book's first n ``neighbours``."""
+    rows = seeds.join(neighbours(seeds.select("book_id").distinct(), models), "book_id").filter(F.col("rank") <= F.col("n"))
+    return _with_titles(rows.drop("book_id").withColumnRenamed("other_book_id", "book_id"), models)
 
 
 def similar_hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
@@ -76,8 +90,10 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
 
     Each side takes 2k candidates.  Collaborative: neighbour recommendations
     for a known reader, popular titles for an unknown one, nothing without a
-    user.  Content: text neighbours of the seed book, none if the catalog
-    lacks it; without a seed book preference matching, else popular content.
+    user.  Content: neighbours of the seed book by stored embedding or else by
+    text, none if the catalog lacks it; without a seed book preference
+    matching, else popular content.  Titles from the content side carry their
+    book's details.
     """
     reqs = reqs.withColumn("n", F.col("k") * 2)
     with_user = reqs.filter(~is_blank("user_id")).select("request_id", strip("user_id").alias("user_id"), F.col("n").alias("k"))
@@ -86,7 +102,7 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     ).join(reqs.select("request_id", "k"), "request_id")
     known_books = models.content.select("book_id")
     by_book = reqs.filter(F.col("book_id").isNotNull()).join(known_books, "book_id", "left_semi")
-    book_list = _content_list_for_books(by_book.select("request_id", "book_id", "n"), models)
+    book_list = _content_list_for_books(by_book.select("request_id", "book_id", "n"), models, _stored_neighbours)
     rest = reqs.filter(F.col("book_id").isNull())
     by_pref = rest.filter(F.col("preferences").isNotNull())
     texts = cops.preference_text(by_pref)
@@ -94,17 +110,16 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     pref_ranked = tfidf.score_queries(
         qpost, models.tfidf.postings, known_books, models.tfidf.vocabulary, k="n", queries=by_pref.select("request_id", "n")
     )
-    titles = models.content.select("book_id", "title")
-    pref_list = pref_ranked.join(titles, "book_id").filter(F.col("title").isNotNull()).select(
-        "request_id", "title", F.col("similarity_score").alias("score"), "rank"
-    )
     by_pop = rest.filter(F.col("preferences").isNull())
-    popular = cops.popular_content(models.content, k=largest_k(reqs, "n")).join(titles, "book_id").filter(F.col("title").isNotNull())
-    pop_list = cf.cut_ranked_list(by_pop.select("request_id", "n"), popular.select("rank", "title", "similarity_score"), "n").select(
-        "request_id", "title", F.col("similarity_score").alias("score"), "rank"
+    popular = cf.cut_ranked_list(by_pop.select("request_id", "n"), cops.popular_content(models.content, k=largest_k(reqs, "n")), "n")
+    content = book_list.unionByName(_with_titles(pref_ranked, models)).unionByName(_with_titles(popular, models))
+    content = materialize(content.join(reqs.select("request_id", "k"), "request_id"))  # read by the blend and for the details
+    blend = hybrid.fuse(collab, content, k="k", weights=models.weights)
+    chosen = hybrid.keep_last(content).select("request_id", "title", "book_id")
+    details = models.content.select("book_id", "authors", "categories", nan_to_null("average_rating").alias("average_rating"), "published_year")
+    return blend.join(chosen, ["request_id", "title"], "left").join(details, "book_id", "left").select(
+        "request_id", "rank", "title", "hybrid_score", "collaborative_score", "content_score", "book_id", "authors", "categories", "average_rating", "published_year"
     )
-    content = book_list.unionByName(pref_list).unionByName(pop_list).join(reqs.select("request_id", "k"), "request_id")
-    return hybrid.fuse(collab, content, k="k")
 
 
 def hybrid_requests(requests: DataFrame) -> DataFrame:
@@ -113,10 +128,25 @@ def hybrid_requests(requests: DataFrame) -> DataFrame:
     return reqs.filter(has_input).select("request_id", "user_id", "book_id", "preferences", "k")
 
 
-def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hybrid requests answered by blending collaborative and content candidates (0.6 / 0.4)."""
+def recommend_hybrid(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Hybrid requests answered by blending collaborative and content candidates (0.6 / 0.4).
+
+    With ``model_root``, saved models answer and nothing is fitted.
+    """
     reqs = hybrid_requests(tables.requests(spark, data_dir))
-    return hybrid_answers(reqs, fit_models(spark, data_dir))
+    return hybrid_answers(reqs, ready_models(spark, data_dir, model_root))
+
+
+def answer_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the prepared ratings, save and promote the models, and answer the valid hybrid requests in a fresh session."""
+    root = work_dir(spark, "hybrid-models")
+    ratings, books, content, vectors = (tables.load(spark, data_dir, name) for name in ("prepared_ratings", "books", "content_books", "book_vectors"))
+    version = model_store.add_version(root, lambda path: save_hybrid(ratings, books, content, path, vectors))
+    model_store.promote(spark, root, version)
+    fresh = spark.newSession()
+    requests = tables.requests(fresh, data_dir)
+    valid = validation.validate_requests(requests).filter("valid").select("request_id")
+    return hybrid_answers(hybrid_requests(requests.join(valid, "request_id", "left_semi")), ready_models(fresh, data_dir, root))
 
 
 @dataclass
@@ -154,7 +184,7 @@ def answer_batch(requests: DataFrame, models: Models) -> BatchResult:
         "request_id", F.lit("content").alias("kind"), "rank", "title", "book_id", F.col("similarity_score").alias("score")
     )
     hyb = hybrid_answers(hybrid_requests(ok), models).select(
-        "request_id", F.lit("hybrid").alias("kind"), "rank", "title", F.lit(None).cast("bigint").alias("book_id"), F.col("hybrid_score").alias("score")
+        "request_id", F.lit("hybrid").alias("kind"), "rank", "title", "book_id", F.col("hybrid_score").alias("score")
     )
     search = cops.keyword_search(content_jobs.search_requests(ok), models.content, k="k")
     search = search.join(models.content.select("book_id", "title"), "book_id", "left").select(
@@ -168,13 +198,14 @@ def answer_batch(requests: DataFrame, models: Models) -> BatchResult:
     return BatchResult(results, errors, summary)
 
 
-def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_batch(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Every collaborative, content, hybrid and search request answered in one job.
 
-    A failed request has one row with its ``reasons`` and no title; every row
+    With ``model_root``, saved models answer and nothing is fitted.  A failed
+    request has one row with its ``reasons`` and no title; every row
     carries the batch's counts of succeeded and failed requests.
     """
-    batch = answer_batch(tables.requests(spark, data_dir), fit_models(spark, data_dir))
+    batch = answer_batch(tables.requests(spark, data_dir), ready_models(spark, data_dir, model_root))
     rows = batch.results.unionByName(batch.errors, allowMissingColumns=True)
     return rows.select("*", *[batch.summary.select(name).scalar().alias(name) for name in ("n_succeeded", "n_failed")])
 
@@ -272,7 +303,7 @@ def refresh_snapshot(
     batch = answer_batch(chosen.drop("cache_key"), models).results
     sim = similar_hybrid_answers(
         requests_of_kind(chosen, "similar", 10).select("request_id", strip("title").alias("title"), "k"), models
-    ).select("request_id", "rank", "title", F.lit(None).cast("bigint").alias("book_id"), F.col("hybrid_score").alias("score"))
+    ).select("request_id", "rank", "title", "book_id", F.col("hybrid_score").alias("score"))
     pop = cf.cut_ranked_list(requests_of_kind(chosen, "popular", 20).select("request_id", "k"), cf.popular_items(models.matrix, k=100)).select(
         "request_id", "rank", "title", F.lit(None).cast("bigint").alias("book_id"), F.col("popularity_score").alias("score")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,25 @@ from folio.sources import model_store, tables
 
 COLLAB_REQUIRED = ("matrix", "titles", "similarities")
 CONTENT_REQUIRED = ("features",)
-CONTENT_OPTIONAL = ("vocabulary", "postings", "vectors")
+CONTENT_OPTIONAL = ("vocabulary", "postings", "vectors", "catalog")
 DEFAULT_WEIGHTS = (0.6, 0.4)
 
 
+@dataclass
+class Models:
+    """The fitted tables every answer draws on.
+
+    ``vectors`` holds stored embeddings, if there are any; ``weights`` are the
+    shares of collaborative and content scores in a blend.
+    """
+
+    matrix: DataFrame
+    tfidf: tfidf.TfidfModel
+    content: DataFrame
+    vectors: DataFrame | None = None
+    weights: tuple[float, float] = DEFAULT_WEIGHTS
+
+
 def save_collaborative(model: cf.CollaborativeModel, path: str) -> None:
     spark = model.matrix.sparkSession
     model_store.save_tables(
@@ -44,11 +60,11 @@ def fit_content(content: DataFrame, stop_words=None) -> tuple[DataFrame, tfidf.T
     return features, model
 
 
-def save_content(spark: SparkSession, path: str, features: DataFrame, method: str, vocabulary=None, postings=None, vectors=None, dimension=None) -> None:
+def save_content(spark: SparkSession, path: str, features: DataFrame, method: str, vocabulary=None, postings=None, vectors=None, dimension=None, catalog=None) -> None:
     model_store.save_tables(
         spark,
         path,
-        {"features": features, "vocabulary": vocabulary, "postings": postings, "vectors": vectors},
+        {"features": features, "vocabulary": vocabulary, "postings": postings, "vectors": vectors, "catalog": catalog},
         {"method": method, "dimension": "" if dimension is None else str(dimension)},
     )
 
@@ -119,17 +135,42 @@ def train_content_embeddings(spark: SparkSession, data_dir: str, out: str | None
     ).select("n_books", F.lit(params["method"]).alias("method"), F.lit(int(params["dimension"])).cast("bigint").alias("dimension"), "n_failed")
 
 
+def save_hybrid(
+    ratings: DataFrame,
+    books: DataFrame,
+    content: DataFrame,
+    path: str,
+    vectors: DataFrame | None = None,
+    weights: tuple[float, float] = DEFAULT_WEIGHTS,
+    min_user: int = 200,
+    min_item: int = 50,
+) -> None:
+    """Fit both models once (no validation) and save them with the catalog, the embeddings and the blend weights."""
+    spark, total = ratings.sparkSession, float(weights[0] + weights[1])
+    active = cleaning.filter_by_activity(cleaning.clean_ratings(ratings), min_user, min_item)
+    matrix = materialize(cf.title_user_matrix(active, books))
+    save_collaborative(cf.CollaborativeModel(matrix, matrix.select("title").distinct(), cf.item_similarity(matrix), min_user, min_item), os.path.join(path, "collaborative"))
+    features, model = fit_content(content)
+    save_content(spark, os.path.join(path, "content"), features, "tfidf", model.vocabulary, model.postings, vectors, catalog=content)
+    model_store.save_tables(spark, path, {}, {"collaborative_weight": weights[0] / total, "content_weight": weights[1] / total})
+
+
+def load_hybrid(spark: SparkSession, path: str) -> Models:
+    """The models that ``save_hybrid`` wrote; an error names the folder if a part is missing."""
+    collaborative = load_collaborative(spark, os.path.join(path, "collaborative"))
+    content, weights = load_content(spark, os.path.join(path, "content")), model_store.load_tables(spark, path, ())
+    if collaborative is None or content is None or weights is None or not {"vocabulary", "postings", "catalog"} <= content[0].keys():
+        raise model_store.ModelNotLoaded(f"model not loaded: {path} is missing or incomplete")
+    parts = content[0]
+    shares = float(weights[1]["collaborative_weight"]), float(weights[1]["content_weight"])
+    return Models(collaborative.matrix, tfidf.TfidfModel(parts["vocabulary"], parts["postings"]), parts["catalog"], parts.get("vectors"), shares)
+
+
 def train_hybrid(spark: SparkSession, data_dir: str, out: str | None = None, weights=DEFAULT_WEIGHTS, min_user: int = 200, min_item: int = 50) -> DataFrame:
     """Fit both models once (no validation), persist both stores and the blend weights."""
     out = out or work_dir(spark, "hybrid-model")
-    total = float(weights[0] + weights[1])
-    wc, wt = weights[0] / total, weights[1] / total
-    active = cleaning.filter_by_activity(cleaning.clean_ratings(tables.ratings(spark, data_dir)), min_user, min_item)
-    matrix = materialize(cf.title_user_matrix(active, tables.books(spark, data_dir)))
-    save_collaborative(cf.CollaborativeModel(matrix, matrix.select("title").distinct(), cf.item_similarity(matrix), min_user, min_item), os.path.join(out, "collaborative"))
-    features, model = fit_content(tables.content(spark, data_dir))
-    save_content(spark, os.path.join(out, "content"), features, "tfidf", model.vocabulary, model.postings)
-    model_store.save_tables(spark, out, {}, {"collaborative_weight": wc, "content_weight": wt})
+    save_hybrid(tables.ratings(spark, data_dir), tables.books(spark, data_dir), tables.content(spark, data_dir), out, weights=weights, min_user=min_user, min_item=min_item)
+    wc, wt = load_hybrid(spark, out).weights
     collab = load_collaborative(spark, os.path.join(out, "collaborative"))
     content_tables, _ = load_content(spark, os.path.join(out, "content"))
     n_titles = collab.titles.agg(F.count(F.lit(1)).cast("bigint").alias("n")).select(
