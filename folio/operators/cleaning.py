@@ -18,6 +18,7 @@ from folio.functions import isbn as isbn_fn
 from folio.functions import text as text_fn
 from folio.functions import vectors as vec_fn
 from folio.functions.numbers import clip, nan_to_null, parse_decimal
+from folio.operators.quantiles import exact_quantiles
 
 # Header renames of the legacy exports, after lower-casing and '-' -> '_'.
 HEADER_RENAMES = {
@@ -62,10 +63,9 @@ def impute_median(df: DataFrame, cols: Sequence[str], source: DataFrame | None =
 
     ``source`` is the frame the medians are taken from (default ``df``).
     """
-    source = df if source is None else source
-    stats = stats_row(source, {c: F.median(nan_to_null(F.col(c).cast("double"))) for c in cols})
+    medians = exact_quantiles(df if source is None else source, cols, [0.5])
     for c in cols:
-        df = df.withColumn(c, F.coalesce(nan_to_null(F.col(c).cast("double")), stats[c]))
+        df = df.withColumn(c, F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(medians[c][0]).cast("double")))
     return df
 
 
@@ -274,20 +274,19 @@ def content_features(content: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS,
 
     The decade is taken from the raw published year, which is not imputed.
     Imputed values equal the median, which lies inside [min, max] of the
-    non-null values, so one aggregate gives every statistic.
+    non-null values, so these bounds hold for the filled column too.
     """
     present = [c for c in cols if c in content.columns]
     aggs = {}
     for c in present:
         x = nan_to_null(F.col(c).cast("double"))
-        aggs[f"{c}_median"] = F.median(x)
         aggs[f"{c}_min"] = F.min(x)
         aggs[f"{c}_max"] = F.max(x)
     out = content
     if aggs:
-        stats = stats_row(content, aggs)
+        stats, medians = stats_row(content, aggs), exact_quantiles(content, present, [0.5])
         for c in present:
-            x = F.coalesce(nan_to_null(F.col(c).cast("double")), stats[f"{c}_median"])
+            x = F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(medians[c][0]).cast("double"))
             lo, hi = stats[f"{c}_min"], stats[f"{c}_max"]
             out = out.withColumn(f"{c}_normalized", F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
             if keep_imputed:

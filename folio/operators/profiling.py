@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.functions.numbers import nan_to_null
+from folio.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -81,10 +82,10 @@ def profile_table(df: DataFrame, name: str, exclude: Sequence[str] = ("seq",)) -
 
 def numeric_summary(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column (exact by default)."""
-    aggs = []
+    exact, aggs = {} if approx else exact_quantiles(df, cols, [0.25, 0.5, 0.75]), []
     for i, c in enumerate(cols):
         v = nan_to_null(F.col(c).cast("double"))
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approx else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy) if approx else _doubles(exact[c])
         aggs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -134,13 +135,13 @@ def categorical_summary(df: DataFrame, cols: Sequence[str], top: int = 5) -> Dat
     )
 
 
-def quartile_fences(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Struct scalar with q1 / q3 of each column (exact, linear interpolation)."""
-    return df.agg(
-        F.struct(*[
-            F.percentile(nan_to_null(F.col(c).cast("double")), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in cols
-        ])
-    ).scalar()
+def _doubles(values: Sequence[float | None]) -> Column:
+    return F.array(*[F.lit(one).cast("double") for one in values])
+
+
+def quartile_fences(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
+    """Array of q1 and q3 for each column (exact, linear interpolation)."""
+    return {c: _doubles(quartiles) for c, quartiles in exact_quantiles(df, cols, [0.25, 0.75]).items()}
 
 
 def iqr_outliers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -203,7 +204,7 @@ def column_quality(df: DataFrame, numeric_cols: Sequence[str] | None = None) ->
                 F.count_if(out).alias(f"_out{i}"),
             ]
         else:
-            aggs += [F.avg(F.length(v)).alias(f"_len{i}"), F.mode(v.cast("string"), True).alias(f"_mode{i}")]
+            aggs += [F.avg(F.length(v)).alias(f"_len{i}")]
     row = df.agg(*aggs)
     none_d = F.lit(None).cast("double")
     entries = []
@@ -224,10 +225,19 @@ def column_quality(df: DataFrame, numeric_cols: Sequence[str] | None = None) ->
                 (F.col(f"_max{i}") if num else none_d).alias("max"),
                 (F.col(f"_out{i}").cast("bigint") if num else F.lit(None).cast("bigint")).alias("n_outliers"),
                 (none_d if num else F.col(f"_len{i}")).alias("mean_length"),
-                (F.lit(None).cast("string") if num else F.col(f"_mode{i}")).alias("mode"),
             )
         )
-    return row.select(F.inline(F.array(*entries)))
+    return row.select(F.inline(F.array(*entries))).join(_modes(df, [c for c in cols if c not in numeric]), "column_name", "left")
+
+
+def _modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``mode``, the most frequent value as text, on ties the smallest.
+
+    Values are counted in a shuffle, so no task holds all values of a column.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), value(df, c).cast("string").alias("value")) for c in cols] or [F.lit(None).cast("struct<column_name:string,value:string>")]
+    counts = df.select(F.inline(F.array_compact(F.array(*entries)))).filter("value is not null").groupBy("column_name", "value").agg((-F.count(F.lit(1))).alias("fewer"))
+    return counts.groupBy("column_name").agg(F.min(F.struct("fewer", "value"))["value"].alias("mode"))
 
 
 def quality_report(df: DataFrame, name: str, exclude: Sequence[str] = ("seq",), low: float = 0.7) -> DataFrame:
