@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folio.operators import cleaning
+from folio.operators import requestlog as log_operators
 from folio.plans import catalog, hybrid, quality, requestlog
 from folio.sources import tables
 
@@ -52,6 +53,14 @@ def test_throttle_matches_sequential_replay(spark, scale):
     assert sum(not v for v in got.values()) > 0, "the limit never applied; the check would be empty"
 
 
+def test_only_busy_sessions_are_replayed(spark):
+    """Made-up clients: one is quiet, one has a quiet and a busy session; the replay must see the busy one alone."""
+    times = {"quiet": [0, 61, 100, 160], "mixed": [0, 10, 500, 510, 520, 561, 571]}
+    events = [(k, client, second * 1_000_000) for k, (client, second) in enumerate((client, second) for client, own in times.items() for second in own)]
+    found = log_operators.sessions(spark.createDataFrame(events, "event_id long, client string, _t long"), 60_000_000, limit=3).collect()
+    assert {(row.client, row._t // 1_000_000) for row in found if row._busy} == {("mixed", second) for second in times["mixed"][2:]}
+
+
 def test_quota_usage_matches_replay(spark, sf01):
     want = python_throttle(_log_pandas(spark, sf01))
     got = requestlog.quota_usage(spark, sf01).collect()
