@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.numbers import nan_to_null
 from folio.functions.text import is_blank, strip
-from folio.operators import cleaning, content as cops, tfidf
+from folio.operators import cleaning, content as cops, search_index, tfidf
 from folio.plans.requests import requests_of_kind, valid_k
 from folio.sources import tables
 
@@ -89,10 +89,18 @@ def search_requests(requests: DataFrame) -> DataFrame:
     return reqs.filter(~is_blank("query") & (F.length(q) <= 1000)).select("request_id", q.alias("query"), "k")
 
 
-def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search requests answered by weighted whole-query substring matches."""
-    reqs = search_requests(tables.requests(spark, data_dir))
-    return cops.keyword_search(reqs, tables.content(spark, data_dir), k="k")
+def search_grams(content: DataFrame, index_path: str | None) -> DataFrame | None:
+    """The stored n-gram index under ``index_path``, with new books taken in; None without a path."""
+    return None if index_path is None else search_index.refresh_index(cops.searched_texts(content), list(cops.SEARCH_WEIGHTS), index_path)
+
+
+def keyword_search(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Search requests answered by weighted whole-query substring matches.
+
+    With ``index_path``, the n-gram index is kept there from one search to the next.
+    """
+    reqs, content = search_requests(tables.requests(spark, data_dir)), tables.content(spark, data_dir)
+    return cops.keyword_search(reqs, content, k="k", index=search_grams(content, index_path))
 
 
 def popular_content(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -124,10 +132,10 @@ def similar_title_queries(requests: DataFrame) -> DataFrame:
     return reqs.select("request_id", strip("title").alias("query"))
 
 
-def resolve_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Free-text titles of similar-book requests resolved to one content book."""
-    queries = similar_title_queries(tables.requests(spark, data_dir))
-    return cops.resolve_titles(queries, tables.content(spark, data_dir))
+def resolve_titles(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Free-text titles of similar-book requests resolved to one content book; ``index_path`` as in keyword_search."""
+    queries, content = similar_title_queries(tables.requests(spark, data_dir)), tables.content(spark, data_dir)
+    return cops.resolve_titles(queries, content, search_grams(content, index_path))
 
 
 def content_requests(spark: SparkSession, data_dir: str) -> DataFrame:
