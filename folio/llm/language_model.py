@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from folio.llm.common import fold_of, run_batches, whole_texts
 from folio.llm.lattice import Lattice, piece_keys
 from folio.llm.tokens import tokenizer_file, vocabulary_pieces
-from folio.session import store
+from folio.session import ship_code, store
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 ROUNDS = 3
@@ -79,12 +79,13 @@ def _start(tokenizer_json: bytes) -> Lattice:
 
 def _refit(words: DataFrame, lattice: Lattice) -> Lattice:
     """One round of expected counts over the distinct training words; one number per piece reaches the driver."""
-    shared = words.sparkSession.sparkContext.broadcast(lattice)
+    shared = words.sparkSession.sparkContext.broadcast(vars(lattice))
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(shared.value.keys))
+        lattice = Lattice.from_parts(shared.value)
+        uses = np.zeros(len(lattice.keys))
         for batch in batches:
-            uses += shared.value.expected_counts(batch["word"].to_pylist())
+            uses += lattice.expected_counts(batch["word"].to_pylist())
         found = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(uses[found])], ["piece", "uses"])
 
@@ -114,6 +115,7 @@ def _marginal(words: np.ndarray, scores: np.ndarray) -> float:
 def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Scores of all documents under the lattice model and under add-one word counts."""
     spark = docs.sparkSession
+    ship_code()
     blocks = _blocks(docs)
     used = store(blocks.groupBy("block").applyInArrow(_count_words, "block long, word binary, n long"), "block-words")
     words = store(used.groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -123,7 +125,7 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     lattice = _start(tokenizer_file(VOCABULARY, tokenizer_dir))
     for _ in range(ROUNDS):
         lattice = _refit(words.filter("n > 0"), lattice)
-    shared = spark.sparkContext.broadcast(lattice)
+    shared = spark.sparkContext.broadcast(vars(lattice))
 
     tokens, kinds = total + texts, known + (texts > 0)
     discount = once / (once + 2 * twice) if twice else 0.5
@@ -133,10 +135,11 @@ def score_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     end_base = log10(texts + 1) - base_unit
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = Lattice.from_parts(shared.value)
         for batch in batches:
             n = batch["n"].to_numpy()
             whole = np.log(np.maximum(n - discount, 1e-300) / (total + 1))
-            spelled = np.log(new_word) + shared.value.score(batch["word"].to_pylist())
+            spelled = np.log(new_word) + pieces.score(batch["word"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(n > 0), pa.array(np.log10(n + 1) - base_unit), pa.array(np.logaddexp(whole, spelled))], ["word", "known", "base", "score"])
 
     def score_block(group: pa.Table, words: pa.Table) -> pa.Table:

@@ -50,6 +50,13 @@ class Lattice:
         self.likely[keys >> np.uint64(64 - _FIRST_BITS)] = True
         self.scores = np.append(np.log(weights / weights.sum()), -np.inf)  # the last place means "no piece"
 
+    @classmethod
+    def from_parts(cls, parts: dict) -> Lattice:
+        """The lattice with these ``vars``, which can be broadcast to workers without this package."""
+        lattice = cls.__new__(cls)
+        vars(lattice).update(parts)
+        return lattice
+
     def _arcs(self, words: list[bytes], length: int) -> list[np.ndarray]:
         """Piece number of every substring, by substring length."""
         data = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), length).astype(np.uint64)

@@ -299,15 +299,16 @@ def _calibrate(total: np.ndarray, target: np.ndarray) -> tuple[float, float]:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = Restorer(shared.value.letters, shared.value.known)
-        weight = lru_cache(_MEMO_WORDS)(shared.value.weight)
+        model = ToxicityModel(**shared.value)
+        restore = Restorer(model.letters, model.known)
+        weight = lru_cache(_MEMO_WORDS)(model.weight)
         for batch in batches:
             scores = []
             for text in batch["text"].to_pylist():
-                scores.append(shared.value.probability(sum(sorted(map(weight, restore.words(text))))))
+                scores.append(model.probability(sum(sorted(map(weight, restore.words(text))))))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(scores, pa.float64()), pa.array([int(score >= THRESHOLD) for score in scores], pa.int32())], ["doc_id", "held_out", "score", "predicted"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (fold_of("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"))
