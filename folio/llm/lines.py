@@ -1,11 +1,11 @@
 """Line removal: drop long lines that many documents share, keeping one occurrence.
 
 Two Bloom filters find the suspects.  The first marks every line hash seen
-once, the second every hash seen again; both have a fixed size, so they fit
-each task whatever the corpus.  Only lines that the second filter knows are
-shuffled, as 128-bit digests, to count their documents exactly and to choose
-the occurrence that stays.  A filter that fills up sends more lines to the
-exact count; it never changes the result.
+once, the second every hash seen again.  Their size follows the number of
+lines, up to what each task can hold.  Only lines that the second filter knows
+are shuffled, as 128-bit digests, to count their documents exactly and to
+choose the occurrence that stays.  Beyond the largest size the filters fill up
+and send more lines to the exact count; that never changes the result.
 
 Defined results: a null text is one empty line; rows that repeat a document
 count as documents of their own, and all copies of the chosen id keep the
@@ -16,6 +16,7 @@ result; all further columns pass through unchanged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,8 @@ from folio.session import store
 
 #: A line counts from this many code points (stripped) and this many documents.
 MIN_POINTS, MIN_DOCUMENTS = 40, 5
-#: Each filter has this many segments of 2^16 bits: 16 MB.
-SEGMENTS = 1 << 11
-_SEGMENT_SHIFT = np.uint64(64 - 11)
+#: Filter bits for each line of the corpus, and the largest number of segments of 2^16 bits: 64 MB.
+LINE_BITS, MAX_SEGMENTS = 16, 1 << 13
 _FLUSH_LINES = 500_000
 
 
@@ -48,18 +48,25 @@ def _text_keys(raw: bytes) -> set[bytes]:
     return keys
 
 
-def _places(keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Filter segment and two bit positions inside it for each digest."""
+def filter_segments(docs: DataFrame) -> int:
+    """Segments that the corpus needs: a power of two that gives each of its lines LINE_BITS bits."""
+    breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+    lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
+    return min(1 << max(lines * LINE_BITS - 1 >> 16, 0).bit_length(), MAX_SEGMENTS)
+
+
+def _places(keys: list[bytes], segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Filter segment and two bit positions inside it for each digest; keys in order have segments in order."""
     head = np.frombuffer(b"".join(keys), dtype=">u8")[::2].astype(np.uint64)
-    return (head >> _SEGMENT_SHIFT).astype(np.int32), (head & np.uint64(0xFFFF)).astype(np.uint16), (head >> np.uint64(16)).astype(np.uint16)
+    return ((head >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int32), (head & np.uint64(0xFFFF)).astype(np.uint16), (head >> np.uint64(16)).astype(np.uint16)
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(batches: Iterator[pa.RecordBatch], segments: int) -> Iterator[pa.RecordBatch]:
     """Bit positions of a partition's lines by filter segment; ``again``: those it holds in several documents."""
 
     def flush(keys: list[bytes]) -> pa.RecordBatch:
         keys.sort()
-        segment, one, two = _places(keys)
+        segment, one, two = _places(keys, segments)
         bits = np.column_stack([one, two])
         repeat = np.fromiter((a == b for a, b in zip(keys, keys[1:] + [b""])), bool, len(keys))
         found, start = np.unique(segment, return_index=True)
@@ -100,10 +107,11 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeat_filter(docs: DataFrame) -> np.ndarray:
-    """The filter of lines seen at least twice, as SEGMENTS rows of 8 KB; its size does not depend on the corpus."""
-    marks = run_batches(whole_texts(docs).select("text"), _mark, "segment int, once binary, again binary")
+    """The filter of lines seen at least twice, as one row of 8 KB for each segment."""
+    segments = filter_segments(docs)
+    marks = run_batches(whole_texts(docs).select("text"), partial(_mark, segments=segments), "segment int, once binary, again binary")
     merged = run_batches(marks.repartition("segment").sortWithinPartitions("segment"), _fold, "segment int, bits binary").toArrow()
-    bits = np.zeros((SEGMENTS, 1 << 13), dtype=np.uint8)
+    bits = np.zeros((segments, 1 << 13), dtype=np.uint8)
     for segment, row in zip(merged["segment"].to_pylist(), merged["bits"]):
         bits[segment] = np.frombuffer(row.as_py(), np.uint8)
     return bits
@@ -119,7 +127,7 @@ def _suspects(docs: DataFrame) -> DataFrame:
             keys = [key for own in found for key in own]
             if not keys:
                 continue
-            segment, one, two = _places(keys)
+            segment, one, two = _places(keys, len(known.value))
             hit = np.ones(len(keys), bool)
             for bit in (one, two):
                 hit &= (known.value[segment, bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -54,6 +55,33 @@ def test_shared_lines_stay_in_the_largest_document_only(documents):
     assert got[3] == f"{prose(3)}\n{short}\n{rare}" and got[5] == f"{prose(5)}\n{short}\n"
 
 
+def test_line_removal_matches_a_plain_count(spark, tmp_path, documents, odd_rows):
+    rng = random.Random(6)
+    pool = [f"{'é' * (k % 3)}Line {k} " + "w" * (26 + k % 12) for k in range(25)]  # around the smallest length, in bytes and in letters
+    rows = [*odd_rows, *((100 + k, "\n".join(rng.choice(["", " \t", "\r"]) + rng.choice([str.upper, str.lower, str])(rng.choice(pool)) for _ in range(rng.randint(1, 9)))) for k in range(60))]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def key(line):
+        return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\v\f\r"))
+
+    holders = {}
+    for place, (i, text) in enumerate(rows):
+        for own in set(map(key, (text or "").split("\n"))):
+            holders.setdefault(own, []).append(-1 if i is None else i)
+    want = []
+    for i, text in rows:
+        parts = (text or "").split("\n")
+        kept = [part for part in parts if len(key(part)) < 40 or len(holders[key(part)]) < 5 or i == max(holders[key(part)])]
+        want.append((i, len(parts), len(parts) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+    got = list(map(tuple, lines.document_lines(spark, str(tmp_path)).collect()))
+    assert sorted(got, key=str) == sorted(want, key=str) and sum(row[2] for row in got) > 50
+
+
+def test_line_filters_grow_with_the_lines(documents):
+    sizes = [lines.filter_segments(documents([(1, "line\n" * n)])) for n in (0, 4095, 4096, 40_000, 400_000)]
+    assert sizes == [1, 1, 2, 16, 128]
+
+
 def brute_simhash(text, width=4):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     if not words:
@@ -117,6 +145,24 @@ def test_a_secret_in_very_many_documents_of_one_owner_is_an_example(spark):
     assert {row.text for row in secrets.mask_live_secrets(docs).collect()} == {f"key {often}", f"key {secrets.MASK}"}
 
 
+def test_secret_digests_match_plain_patterns(spark, tmp_path):
+    """The credentials are random letters made up for the test."""
+    rng = random.Random(8)
+    bits = ["password", "Secret", "api_key", "apikey", "TOKEN", ": ", "=", ' = "', '"', "'", " ", "\n", "é", "🙂", "abc12", "AKIA", "Q7" * 8, "Q7" * 7, "0f" * 11, "0f" * 13, "deadbeef", "-x.", "Zx9Qw8Er7Ty6Ui5Op4As3Df2"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 40))) for _ in range(300)] + [None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s")).write.parquet(str(tmp_path / "documents.parquet"))
+    patterns = [
+        ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", r"AKIA[A-Z0-9]+", 0, 20),
+        ("hex", r"[0-9a-f]+", 0, 24),
+    ]
+    for row in secrets.document_secrets(spark, str(tmp_path)).collect():
+        found = [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, p, group, least) in enumerate(patterns) for m in re.finditer(p, texts[row.doc_id] or "") if len(m[group]) >= least]
+        labels = [label for *_, label in sorted(found)]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(rank == k for _, rank, _ in found) for k in range(3))
+        assert row.base_sha256 == hashlib.sha256(",".join(labels).encode()).hexdigest() and set(labels) <= set(row.spans.split(","))
+
+
 def stages(labels):
     return {
         "quality": lambda docs: quality.keep_good(docs, quality.fit_quality(docs, labels)),
