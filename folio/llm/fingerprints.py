@@ -20,6 +20,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import combinations
 
@@ -32,10 +33,10 @@ from folio.session import store
 #: Longest word length, in bytes, that adds to a term's weight.
 MAX_WORD_WEIGHT = 16
 #: Documents per range when texts are brought next to their successors, and the largest number of ranges.
-RANGE_ROWS, MAX_RANGES = 2000, 4096
+#: At 40 billion documents a range holds 1.5 GB of text, which its task sorts with spilling.
+RANGE_ROWS, MAX_RANGES = 2000, 1 << 16
 #: Documents whose id is divisible by this are searched among all, up to so many differing bits.
 SEARCH_EVERY, RADIUS = 20, 3
-_STEP = 64
 _LANES = 0x0000000100000001
 
 
@@ -89,11 +90,17 @@ def search_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3)
     return found.filter((F.bit_count(difference) <= radius) & (F.col("table") == first)).select("query", F.col("found").alias("fingerprint"))
 
 
+def _constants(values: list, kind: str) -> Column:
+    """The values as one constant array, however many there are."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def _ranges(docs: DataFrame) -> list[int]:
     """Ascending ids that open ranges of about RANGE_ROWS documents; at most MAX_RANGES."""
     count = docs.count()
     parts = min(max(count // RANGE_ROWS, 1), MAX_RANGES)
-    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", [k / parts for k in range(parts)], 100_000)).first()
+    shares = _constants([k / parts for k in range(parts)], "double")
+    found = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares, max(100_000, 20 * parts))).first()
     return sorted({found[0], *(found[1] or [])} - {None})
 
 
@@ -107,10 +114,12 @@ def with_successors(docs: DataFrame) -> DataFrame:
     opening = _ranges(docs)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     if opening:
-        coarse, bounds = F.array(*map(F.lit, opening[::_STEP])), F.array(*map(F.lit, opening))
+        step = math.isqrt(len(opening)) + 1
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        coarse, bounds = _constants(opening[::step], kind), _constants(opening, kind)
         block = F.size(F.filter(coarse, lambda bound: bound <= F.col("doc_id"))) - 1
-        inside = F.size(F.filter(F.slice(bounds, F.greatest(block, F.lit(0)) * _STEP + 1, F.lit(_STEP)), lambda bound: bound <= F.col("doc_id")))
-        number = F.coalesce(F.greatest(block * _STEP + inside, F.lit(1)), F.lit(1))
+        inside = F.size(F.filter(F.slice(bounds, F.greatest(block, F.lit(0)) * step + 1, F.lit(step)), lambda bound: bound <= F.col("doc_id")))
+        number = F.coalesce(F.greatest(block * step + inside, F.lit(1)), F.lit(1))
         texts = texts.withColumn("range", number)
         own = F.struct("range", F.lit(False).alias("extra"))
         before = F.when(F.col("range") == 1, F.lit(len(opening))).otherwise(F.col("range") - 1)

@@ -58,19 +58,19 @@ def validity(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``fetched_at``, ``blocked``, the deciding ``pattern`` and the number of active entries."""
     keys = ["page_id", "url", "fetched_at"]
-    wanted = captures.select(*keys, F.explode_outer(_keys(normal_url(F.col("url")))).alias("pattern"))
-    active = (
+    wanted = captures.select(*keys).distinct().select(*keys, F.explode(_keys(normal_url(F.col("url")))).alias("pattern"))
+    met = (
         wanted.alias("c")
         .join(
             validity(entries).alias("e"),
             (F.col("c.pattern") == F.col("e.pattern")) & (F.col("e.since") <= F.col("c.fetched_at")) & (F.col("e.until").isNull() | (F.col("c.fetched_at") < F.col("e.until"))),
-            "left",
         )
-        .select(*[f"c.{key}" for key in keys], F.length("e.pattern").alias("size"), (F.col("e.action") == "allow").alias("allowed"), F.col("e.pattern").alias("pattern"), "e.list")
+        .select(*[f"c.{key}" for key in keys], F.struct(F.length("e.pattern").alias("size"), (F.col("e.action") == "allow").alias("allowed"), F.col("e.pattern").alias("pattern")).alias("entry"))
     )
-    best = F.max(F.when(F.col("pattern").isNotNull(), F.struct("size", "allowed", "pattern"))).alias("best")
+    # captures that meet no entry come back by the union, so the join need not keep rows of common domains outside the list
+    active = met.unionByName(captures.select(*keys), allowMissingColumns=True)
     return (
         active.groupBy(*keys)
-        .agg(best, F.count("pattern").alias("n_active"))
+        .agg(F.max("entry").alias("best"), F.count("entry").alias("n_active"))
         .select(*keys, F.coalesce(~F.col("best.allowed"), F.lit(False)).alias("blocked"), F.col("best.pattern").alias("pattern"), "n_active")
     )
