@@ -12,7 +12,8 @@ words (``stu pid``) are joined if the vocabulary knows the whole but not all par
 The restored words are scored.  Words and word stems whose labelled documents
 are toxic more often than others form a lexicon, each with its log-odds; the
 sum over a document's distinct words is calibrated to a probability.  Near copies of a
-labelled text count once, so that one often-copied text teaches no words.
+labelled text (most of their five-word shingles are the same) count once, so that one
+often-copied text teaches no words.
 
 Defined results: a null text is empty and scores like any text without
 lexicon words; repeated rows are scored alike; an empty table gives an empty
@@ -23,27 +24,31 @@ labels, 0 if there are none; further columns are ignored.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.llm.common import fold_of, labelled_sample, run_batches, whole_texts
+from folio.session import store
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
-#: The lexicon is learned from at most this many labelled documents and has at most so many words.
-SAMPLE_ROWS, LEXICON_WORDS = 12_000, 5000
+#: The lexicon is learned from at most this many labelled documents.
+SAMPLE_ROWS = 12_000
+#: Labelled texts with this share of common shingles, of so many words, are near copies; candidates agree in one of so many minima.
+COPY_SHARE, SHINGLE_WORDS, MINIMA = 0.8, 5, 8
 #: Smallest log-odds of a lexicon word.
 MIN_WEIGHT = 1.0
 _MEMO_WORDS = 300_000
-#: The vocabulary has at most so many words, each used at least so often.
-KNOWN_WORDS, KNOWN_USES = 100_000, 5
+#: A word is known from this many uses, if it is also at least one in so many words of the corpus.
+#: The second number bounds the vocabulary, whatever the corpus.
+KNOWN_USES, KNOWN_ONE_IN = 5, 2_000_000
 #: Besides itself, a longer word counts under its first letters, so that inflected forms share evidence.
 STEM_LETTERS = (5, 7)
 
@@ -94,9 +99,11 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def known_words(docs: DataFrame) -> dict[str, float]:
-    """The most frequent words of all texts, each with its negative log-probability."""
+    """The words in common use over all texts, each with its negative log-probability."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rows = words.filter(F.col("n") >= KNOWN_USES).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    words = store(words.filter(F.col("n") >= KNOWN_USES), "word-counts")
+    uses = words.agg(F.sum("n")).first()[0] or 0
+    rows = words.filter(F.col("n") * KNOWN_ONE_IN >= uses).collect()
     total = sum(row["n"] for row in rows)
     return {row["word"]: float(np.log(total / row["n"])) for row in rows}
 
@@ -113,22 +120,29 @@ class Restorer:
 
     def decode(self, token: str) -> str:
         """The likeliest letters behind the token's characters."""
-        paths: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, ""): (0.0, "")}
+        # a path's letters are a chain of (letters before, letter), so that each step costs the same however long the token
+        paths: dict[tuple[int, int, str], tuple[float, tuple | None]] = {(0, 0, ""): (0.0, None)}
         for character in token:
-            reached: dict[tuple[int, int, str], tuple[float, str]] = {}
+            reached: dict[tuple[int, int, str], tuple[float, tuple | None]] = {}
             options = [(character, 0.0)] if character.isalpha() else [(letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
-            for (before, last, letter), (cost, word) in paths.items():
+            for (before, last, letter), (cost, chain) in paths.items():
                 row = self.cost[before][last]
-                steps = [((last, _letter(new), new), cost + price + row[_letter(new)], word + new) for new, price in options]
+                steps = [((last, _letter(new), new), cost + price + row[_letter(new)], (chain, new)) for new, price in options]
                 if not character.isalpha():
-                    steps.append(((before, last, letter), cost + (_LOST_COST if options else _DROP_COST), word))
+                    steps.append(((before, last, letter), cost + (_LOST_COST if options else _DROP_COST), chain))
                 elif character == letter:
-                    steps.append(((before, last, letter), cost + _REPEAT_COST, word))
-                for state, total, text in steps:
+                    steps.append(((before, last, letter), cost + _REPEAT_COST, chain))
+                for state, total, letters in steps:
                     if state not in reached or total < reached[state][0]:
-                        reached[state] = total, text
+                        reached[state] = total, letters
             paths = reached
-        return min((cost + self.cost[before][last][0], word) for (before, last, _), (cost, word) in paths.items())[1]
+        ends = {(cost + self.cost[before][last][0], letter): chain for (before, last, letter), (cost, chain) in paths.items()}
+        chain = ends[min(ends)]
+        word = []
+        while chain:
+            chain, letter = chain
+            word.append(letter)
+        return "".join(reversed(word))
 
     def word(self, token: str) -> str:
         """The word in a lower-case token: plain words as they are, disguised ones decoded."""
@@ -167,16 +181,16 @@ class Restorer:
             for end, word, cost in [(start + 1, "", _UNKNOWN_COST), *self._spellings(characters, start)]:
                 if so_far + cost < best[end][0]:
                     best[end] = so_far + cost, start, word
-        words, rest, end = set(), "", len(characters)
+        words, rest, end = set(), [], len(characters)  # rest: unknown characters, last first
         while end:
             _, start, word = best[end]
             if word:
-                words.update((word, self.word(rest)))
-                rest = ""
+                words.update((word, self.word("".join(reversed(rest)))))
+                rest = []
             else:
-                rest = characters[start] + rest
+                rest.append(characters[start])
             end = start
-        return words | {self.word(rest)}
+        return words | {self.word("".join(reversed(rest)))}
 
     def words(self, text: str) -> set[str]:
         """Distinct words of a text, with those behind spaced characters and split words."""
@@ -227,6 +241,34 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(self.slope * total + self.offset))))
 
 
+def _shingles(text: bytes) -> np.ndarray:
+    """Distinct hashes of the text's shingles; of the whole text if it has fewer words."""
+    words = text.lower().split()
+    spans = (b" ".join(words[k : k + SHINGLE_WORDS]) for k in range(max(1, len(words) - SHINGLE_WORDS + 1)))
+    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, spans), np.uint64))
+
+
+def _minima(shingles: np.ndarray) -> list[int]:
+    """The smallest shingle hash under each of MINIMA orders."""
+    factors = np.random.default_rng(1).integers(1, 1 << 63, MINIMA, np.uint64) | np.uint64(1)
+    return [int((shingles * factor).min() >> np.uint64(1)) for factor in factors]
+
+
+def drop_near_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id``, ``shingles``, ``minima``) without those that nearly copy a row of smaller id.
+
+    Rows that share a minimum are compared by all their shingles with the
+    smallest id among them, so a large group takes one comparison a row.
+    """
+    own = rows.select("doc_id", F.posexplode("minima").alias("number", "least"))
+    first = own.groupBy("number", "least").agg(F.min("doc_id").alias("first"))
+    pairs = own.join(first, ["number", "least"]).filter("doc_id > first").select("doc_id", "first").distinct()
+    both = pairs.join(rows.select("doc_id", "shingles"), "doc_id").join(rows.select(F.col("doc_id").alias("first"), F.col("shingles").alias("others")), "first")
+    common = F.size(F.array_intersect("shingles", "others"))
+    copies = both.filter(common >= COPY_SHARE * (F.size("shingles") + F.size("others") - common)).select("doc_id").distinct()
+    return rows.join(copies, "doc_id", "left_anti")
+
+
 def _labelled_words(docs: DataFrame, labels: DataFrame, letters: np.ndarray, known: dict[str, float], sample_rows: int) -> DataFrame:
     """``target`` and distinct restored ``words`` of the labelled sample, one row per group of near copies."""
     shared = docs.sparkSession.sparkContext.broadcast((letters, known))
@@ -234,17 +276,22 @@ def _labelled_words(docs: DataFrame, labels: DataFrame, letters: np.ndarray, kno
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(*shared.value)
         for batch in batches:
-            signs, words = [], []
+            shingles, minima, words = [], [], []
             for raw in batch["text"]:
-                own = raw.as_py().lower().split()
-                signs.append(min((zlib.crc32(b" ".join(own[k : k + 3])) for k in range(max(1, len(own) - 2))), default=0))
+                own = _shingles(raw.as_py())
+                shingles.append(own.view(np.int64))
+                minima.append(_minima(own))
                 words.append(sorted(restore.words(raw.as_py().decode("utf-8", "replace"))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(signs, pa.int64()), batch["target"], pa.array(words, pa.list_(pa.string()))], ["doc_id", "sign", "target", "words"])
+            numbers = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["target"], pa.array(words, pa.list_(pa.string())), pa.array(shingles, numbers), pa.array(minima, numbers)], ["doc_id", "target", "words", "shingles", "minima"]
+            )
 
     sample = labelled_sample(docs, labels.filter(fold_of("doc_id", FOLDS) != HELD_OUT_FOLD), "toxic", sample_rows)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = run_batches(sample.select("doc_id", "text", "target"), kernel, f"doc_id {kind}, sign long, target int, words array<string>")
-    return rows.groupBy("sign").agg(F.min_by(F.struct("target", "words"), "doc_id").alias("kept")).select("sign", "kept.target", "kept.words")
+    rows = run_batches(sample.select("doc_id", "text", "target"), kernel, f"doc_id {kind}, target int, words array<string>, shingles array<long>, minima array<long>")
+    single = store(rows, "labelled-words").groupBy("doc_id").agg(F.min(F.struct("target", "words", "shingles", "minima")).alias("row")).select("doc_id", "row.*")
+    return store(drop_near_copies(single).select("target", "words"), "lexicon-texts")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -255,7 +302,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     count too, since toxic texts often hold several such words.
     """
     letters, known = letter_model(docs), known_words(docs)
-    sample = _labelled_words(docs, labels, letters, known, sample_rows).persist()
+    sample = _labelled_words(docs, labels, letters, known, sample_rows)
     toxic, rows = sample.agg(F.coalesce(F.sum("target"), F.lit(0)), F.count(F.lit(1))).first()
     share, z = F.col("toxic") / F.col("n"), 2.5
     spread = F.sqrt(share * (1 - share) / F.col("n") + z * z / (4 * F.col("n") * F.col("n")))
@@ -267,10 +314,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         .groupBy("term")
         .agg(F.sum("target").alias("toxic"), F.count(F.lit(1)).alias("n"))
         .filter("toxic > 0")
-        .select("term", odds.alias("odds"), "toxic")
+        .select("term", odds.alias("odds"))
         .filter(F.col("odds") >= MIN_WEIGHT)
-        .orderBy(F.desc("toxic"), "term")
-        .limit(LEXICON_WORDS)
     )
     model = ToxicityModel(letters, known, {row["term"]: row["odds"] for row in lexicon.collect()}, 1.0, 0.0)
 
@@ -280,7 +325,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
             yield pa.RecordBatch.from_arrays([batch["target"], pa.array(found, pa.float64())], ["target", "total"])
 
     found = run_batches(sample.select("target", "words"), totals, "target int, total double").toArrow()
-    sample.unpersist()
     return replace(model, **dict(zip(("slope", "offset"), _calibrate(found["total"].to_numpy(), found["target"].to_numpy()))))
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
+import random
 import zlib
 from datetime import datetime
 
@@ -79,6 +81,21 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark, documents, odd_row
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)).collect() == []
 
 
+def test_very_long_tokens_take_linear_time():
+    restore = toxicity.Restorer(np.log(np.full((28, 28, 28), 1 / 28)))
+    assert len(restore.word("ab1c" * 100_000)) == 400_000
+    assert max(map(len, restore.spaced(" ".join("xq" * 100_000)))) == 200_000
+
+
+def test_only_near_copies_of_labelled_texts_are_dropped(spark):
+    shared, own = prose(1, 300).split(), prose(2, 300).split()
+    texts = {1: shared, 2: [*shared, "end"], 3: shared[:100] + own[:200], 4: own, 5: own[5:], 6: [], 7: [], 8: shared[:40]}
+    sets = {k: toxicity._shingles(" ".join(words).encode()) for k, words in texts.items()}
+    # every row also shares one more minimum, as texts with a common passage do
+    df = spark.createDataFrame([(k, own.view(np.int64).tolist(), [*toxicity._minima(own), 7]) for k, own in sets.items()], "doc_id long, shingles array<long>, minima array<long>")
+    assert {row.doc_id for row in toxicity.drop_near_copies(df).collect()} == {1, 3, 4, 6, 8}
+
+
 def test_word_bpe_equals_the_tokenizer_library(documents, odd_rows):
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], word_bpe.VOCABULARY))
     texts = [text or "" for _, text in odd_rows] + ["ΑΣ İstanbul ﬁ ½ don't DON'T'S <|endoftext|>x<|startoftext|>", "a\x1cb !\x1c! x\x85y　z", prose(8, 3000)]
@@ -111,6 +128,23 @@ def test_fingerprints_follow_the_edit(spark, documents, odd_rows):
     assert fingerprints.compare_with_edits(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_edits_match_a_sorted_list_over_many_ranges(documents, monkeypatch):
+    rng = np.random.default_rng(3)
+    ids = sorted(int(k) for k in rng.choice(10**6, 400, replace=False))
+    texts = {k: prose(k, int(rng.integers(0, 30))) for k in ids}
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 10)
+    docs = documents(list(texts.items())).repartition(3)
+    assert 30 <= len(fingerprints._ranges(docs)) <= 40 == 4 * len(fingerprints._ranges(docs.limit(100)))
+    want = {}
+    for k, following in zip(ids, [*ids[1:], ids[0]]):
+        half = len(texts[k]) // 2
+        want[k] = hashlib.sha256((texts[k][: len(texts[k]) - half] + texts[following][:half]).encode()).hexdigest()
+    got = fingerprints.compare_with_edits(docs).collect()
+    prints = {row.doc_id: int(row.fingerprint, 16) for row in got}
+    assert {row.doc_id: row.edited_sha256 for row in got} == want
+    assert all(row.near_next == 1 - (prints[row.doc_id] ^ prints[following]).bit_count() / 64 for row, following in zip(sorted(got), [*ids[1:], ids[0]]))
+
+
 def test_block_tables_find_every_close_fingerprint(spark):
     rng = np.random.default_rng(2)
     values = [int(x) for x in rng.integers(-(1 << 63), (1 << 63) - 1, 80)]
@@ -145,6 +179,32 @@ def test_captures_meet_the_entries_of_their_day(spark):
     assert got == {k: blocked for k, (_, _, blocked) in enumerate(cases)} | {90: False, 91: False}
 
 
+def test_judgements_match_a_scan_of_the_change_history(spark):
+    """Hosts, paths and list changes are made up for the test."""
+    rng = random.Random(4)
+    hosts = ["a.example", "b.a.example", "c.b.a.example", "d.example"]
+    patterns = [*hosts, "example", "a.example/x", "b.a.example/x/y"]
+    moments = [datetime(2024, 1, n) for n in range(1, 29)]
+    history = {(rng.choice("lm"), rng.choice(patterns), rng.choice(moments)): rng.choice(["block", "block", "allow", "remove"]) for _ in range(60)}
+    captures = [(k, rng.choice(hosts), rng.choice(["", "/x", "/x/y", "/xy", "/x/y/z"]), rng.choice(moments)) for k in range(300)]
+
+    def judged(host, path, moment):
+        active = []
+        for name, pattern in {key[:2] for key in history}:
+            past = [(when, action) for (own, entry, when), action in history.items() if (own, entry) == (name, pattern) and when <= moment]
+            covers = f"{host}{path}/".startswith(f"{pattern}/") or "/" not in pattern and host.endswith("." + pattern)
+            if covers and past and max(past)[1] != "remove":
+                active.append((len(pattern), max(past)[1] == "allow"))
+        return bool(active) and not max(active)[1], len(active)
+
+    entries = spark.createDataFrame([(*key[:2], action, key[2]) for key, action in history.items()], "list string, pattern string, action string, changed_at timestamp")
+    pages = spark.createDataFrame([(k, f"https://{host}{path}", moment, "own") for k, host, path, moment in captures], "page_id long, url string, fetched_at timestamp, pattern string")
+    got = {row.page_id: (row.blocked, row.n_active) for row in url_lists.judge_captures(pages.union(pages.limit(20)), entries).collect()}
+    assert got == {k: judged(*rest) for k, *rest in captures} and len(set(got.values())) > 4
+    assert url_lists.judge_captures(pages.limit(0), entries).collect() == []
+    assert {(row.blocked, row.n_active) for row in url_lists.judge_captures(pages, entries.limit(0)).collect()} == {(False, 0)}
+
+
 def test_pipeline_runs_on_odd_rows(spark, tmp_path, documents, odd_rows, labels):
     documents(odd_rows).write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
