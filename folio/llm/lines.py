@@ -50,7 +50,7 @@ def _text_keys(raw: bytes) -> set[bytes]:
 
 def filter_segments(docs: DataFrame) -> int:
     """Segments that the corpus needs: a power of two that gives each of its lines LINE_BITS bits."""
-    breaks = F.length("text") - F.length(F.translate("text", "\n", ""))
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
     lines = docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0
     return min(1 << max(lines * LINE_BITS - 1 >> 16, 0).bit_length(), MAX_SEGMENTS)
 
