@@ -20,26 +20,6 @@ from folio.functions import vectors as vec_fn
 from folio.functions.numbers import clip, nan_to_null, parse_decimal
 from folio.operators.quantiles import exact_quantiles
 
-# Header renames of the legacy exports, after lower-casing and '-' -> '_'.
-HEADER_RENAMES = {
-    "book_title": "title",
-    "book_author": "author",
-    "year_of_publication": "year",
-    "image_url_l": "image_url",
-    "book_rating": "rating",
-}
-
-
-def standardize_columns(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
-    """Lower-case column names, turn '-' into '_', apply the legacy renames."""
-    names = []
-    for c in df.columns:
-        n = c.strip().lower().replace("-", "_")
-        names.append(HEADER_RENAMES.get(n, n))
-    out = df.toDF(*names)
-    return out.select(*keep) if keep else out
-
-
 def dedupe_ordered(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[str], keep: str = "first") -> DataFrame:
     """Keep the first (or last) row per key by an explicit order.
 
@@ -70,7 +50,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], source: DataFrame | None =
 
 
 def minmax_scale(df: DataFrame, cols: Sequence[str], suffix: str = "_normalized") -> DataFrame:
-    """Add ``<col>_normalized = (x − min) / (max − min)``; 0 for a constant column."""
+    """Add ``<col><suffix> = (x − min) / (max − min)``; 0 for a constant column.  An empty suffix replaces the column."""
     aggs = {}
     for c in cols:
         aggs[f"{c}_min"] = F.min(F.col(c).cast("double"))
@@ -272,25 +252,17 @@ FEATURE_COLUMNS = ("average_rating", "num_pages", "ratings_count")
 def content_features(content: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS, keep_imputed: bool = False) -> DataFrame:
     """Median-impute and min-max scale the numeric content columns; add the decade.
 
-    The decade is taken from the raw published year, which is not imputed.
-    Imputed values equal the median, which lies inside [min, max] of the
-    non-null values, so these bounds hold for the filled column too.
+    The scaled columns are named ``<col>_normalized``; ``keep_imputed`` also
+    fills the gaps of the columns themselves.  The decade is taken from the
+    raw published year, which is not imputed.
     """
     present = [c for c in cols if c in content.columns]
-    aggs = {}
-    for c in present:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs[f"{c}_min"] = F.min(x)
-        aggs[f"{c}_max"] = F.max(x)
-    out = content
-    if aggs:
-        stats, medians = stats_row(content, aggs), exact_quantiles(content, present, [0.5])
-        for c in present:
-            x = F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(medians[c][0]).cast("double"))
-            lo, hi = stats[f"{c}_min"], stats[f"{c}_max"]
-            out = out.withColumn(f"{c}_normalized", F.when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
-            if keep_imputed:
-                out = out.withColumn(c, x)
+    scaled = {f"{c}_normalized": F.col(c) for c in present}
+    out = impute_median(content.withColumns(scaled), list(scaled)) if present else content
+    if keep_imputed and present:
+        out = out.withColumns({c: F.col(name) for c, name in zip(present, scaled)})
+    if present:
+        out = minmax_scale(out, list(scaled), suffix="")
     decade = (F.floor(F.col("published_year") / 10) * 10).cast("int")
     return out.withColumn("decade", decade)
 

@@ -15,10 +15,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from folio.functions.numbers import parse_decimal, parse_integer
-from folio.operators.cleaning import HEADER_RENAMES
+
+# Header renames of the legacy exports, after lower-casing and '-' -> '_'.
+HEADER_RENAMES = {
+    "book_title": "title",
+    "book_author": "author",
+    "year_of_publication": "year",
+    "image_url_l": "image_url",
+    "book_rating": "rating",
+}
 
 LEGACY_ENCODING = "ISO-8859-1"
 SEPARATORS = (";", ",", "\t")
@@ -66,25 +73,62 @@ def detect_separator(line: str, min_columns: int = 6, separators: Sequence[str]
     raise ValueError(f"no separator among {list(separators)} gives {min_columns} columns")
 
 
-def _read_text_fields(
-    spark: SparkSession, path: str, sep: str, names: list[str], encoding: str, multiline: bool = False
-) -> DataFrame:
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path)
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in [*names, CORRUPT])
+
+
+def _dialect(sep: str) -> dict[str, str]:
+    """Options shared by the file reader and the record parser."""
+    return {
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+    }
+
+
+def _read_text_fields(spark: SparkSession, path: str, sep: str, names: list[str], encoding: str) -> DataFrame:
+    return spark.read.schema(_text_schema(names)).options(header=True, encoding=encoding, **_dialect(sep)).csv(path)
+
+
+def _add_sum_before(lines: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all earlier lines of the same file.
+
+    Lines are summed within their file split; only one total for each split
+    is summed over the whole file.
+    """
+    splits = lines.groupBy("_file", "_block").agg(F.sum(value).alias("_total"))
+    earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", F.coalesce(F.sum("_total").over(earlier_splits), F.lit(0)).alias("_offset"))
+    earlier_lines = Window.partitionBy("_file", "_block").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum(value).over(earlier_lines), F.lit(0))
+    return lines.join(offsets, ["_file", "_block"]).withColumn(name, before).drop("_offset")
+
+
+def quoted_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(record string)``: the UTF-8 file's CSV records without its header, read by many tasks.
+
+    A line break inside quotes does not end a record, so Spark's own reader
+    gives such a file to one task.  Here the file is read line by line in
+    splits: a line starts a record if the quotes before it in the file are
+    even in number.  Quotes may stand only around fields and, doubled, inside
+    them.  Blank lines between records are skipped.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("value"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("_quotes"),
     )
-    return df
+    opened = _add_sum_before(lines, "_quotes", "_quotes_before").withColumn("_starts", (F.col("_quotes_before") % 2 == 0).cast("int"))
+    numbered = _add_sum_before(opened, "_starts", "_starts_before").withColumn("_number", F.col("_starts_before") + F.col("_starts"))
+    own_lines = F.array_sort(F.collect_list(F.struct("_block", "_mid", "value")))
+    records = numbered.filter("_number > 1").groupBy("_file", "_number").agg(F.array_join(own_lines["value"], "\n").alias("record"))
+    return records.select(F.regexp_replace("record", r"\r\z", "").alias("record")).filter("record <> ''")
 
 
 def well_formed(names: Sequence[str]):
@@ -120,7 +164,8 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
     Rows of one file split arrive in order within a task, so a row's line is
     the number of rows in earlier splits of the file plus its position in
     its own split.  Only the per-split counts (one row per split) are ranked
-    with a window; no global sort of the data is needed.
+    with a window; no global sort of the data is needed, and Spark broadcasts
+    the counts only while they are small.
     """
     stamped = df.select(
         "*",
@@ -131,7 +176,7 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
     splits = stamped.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    out = stamped.join(F.broadcast(offsets.select("_file", "_block", "_off", "_first")), ["_file", "_block"])
+    out = stamped.join(offsets.select("_file", "_block", "_off", "_first"), ["_file", "_block"])
     line = (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
     return out.withColumn("line", line).drop("_file", "_block", "_mid", "_off", "_first")
 
@@ -158,14 +203,16 @@ def read_content(spark: SparkSession, path: str, types: dict[str, str] = CONTENT
     """Content catalog from UTF-8 comma CSV with quoted multi-line fields.
 
     The header is checked before any row is read: the four required columns
-    must be present.  Optional numeric columns are parsed when present.
+    must be present.  Optional numeric columns are parsed when present.  Even
+    a single large file is read by many tasks.
     """
     header = spark.read.option("multiLine", True).option("header", True).option("escape", '"').csv(path).columns
     names = [standard_name(h) for h in header]
     missing = [c for c in CONTENT_REQUIRED if c not in names]
     if missing:
         raise ValueError(f"content file lacks required columns: {missing}")
-    df = _read_text_fields(spark, path, ",", names, "UTF-8", multiline=True).filter(well_formed(names))
+    fields = F.from_csv("record", _text_schema(names), _dialect(",") | {"multiLine": "true", "lineSep": "\n"})
+    df = quoted_records(spark, path).select(fields.alias("_f")).select("_f.*").filter(well_formed(names))
     df = _empty_to_null(df, names)
     cols = []
     for n in names:
