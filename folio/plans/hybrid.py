@@ -64,6 +64,13 @@ def _content_list_for_books(seeds: DataFrame, models: Models, neighbours=_text_n
     return _with_titles(rows.drop("book_id").withColumnRenamed("other_book_id", "book_id"), models)
 
 
+def _blend(collab: DataFrame, content: DataFrame, weights: tuple[float, float] = hybrid.DEFAULT_WEIGHTS) -> DataFrame:
+    """The blended list of each request, with ``book_id`` for titles from the content side."""
+    content = materialize(content)  # read by the blend and for the book ids
+    chosen = hybrid.keep_last(content).select("request_id", "title", "book_id")
+    return hybrid.fuse(collab, content, k="k", weights=weights).join(chosen, ["request_id", "title"], "left")
+
+
 def similar_hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     """(request_id, title, k) similar-book requests answered by the blend."""
     reqs = reqs.withColumn("n", F.col("k") * 2)
@@ -75,14 +82,16 @@ def similar_hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     resolved = cops.resolve_titles(reqs.select("request_id", F.col("title").alias("query")), models.content)
     tseeds = resolved.filter(F.col("book_id").isNotNull()).join(reqs.select("request_id", "n", "k"), "request_id")
     tlist = _content_list_for_books(tseeds, models).join(reqs.select("request_id", "k"), "request_id")
-    return hybrid.fuse(clist, tlist, k="k")
+    return _blend(clist, tlist)
 
 
 def similar_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar-book requests: collaborative neighbours of the exact title blended with text neighbours."""
     reqs = requests_of_kind(tables.requests(spark, data_dir), "similar", default_k=10)
     reqs = reqs.filter(~is_blank("title")).select("request_id", strip("title").alias("title"), "k")
-    return similar_hybrid_answers(reqs, fit_models(spark, data_dir))
+    return similar_hybrid_answers(reqs, fit_models(spark, data_dir)).select(
+        "request_id", "rank", "title", "hybrid_score", "collaborative_score", "content_score"
+    )
 
 
 def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
@@ -113,11 +122,9 @@ def hybrid_answers(reqs: DataFrame, models: Models) -> DataFrame:
     by_pop = rest.filter(F.col("preferences").isNull())
     popular = cf.cut_ranked_list(by_pop.select("request_id", "n"), cops.popular_content(models.content, k=largest_k(reqs, "n")), "n")
     content = book_list.unionByName(_with_titles(pref_ranked, models)).unionByName(_with_titles(popular, models))
-    content = materialize(content.join(reqs.select("request_id", "k"), "request_id"))  # read by the blend and for the details
-    blend = hybrid.fuse(collab, content, k="k", weights=models.weights)
-    chosen = hybrid.keep_last(content).select("request_id", "title", "book_id")
+    blend = _blend(collab, content.join(reqs.select("request_id", "k"), "request_id"), models.weights)
     details = models.content.select("book_id", "authors", "categories", nan_to_null("average_rating").alias("average_rating"), "published_year")
-    return blend.join(chosen, ["request_id", "title"], "left").join(details, "book_id", "left").select(
+    return blend.join(details, "book_id", "left").select(
         "request_id", "rank", "title", "hybrid_score", "collaborative_score", "content_score", "book_id", "authors", "categories", "average_rating", "published_year"
     )
 
