@@ -223,12 +223,13 @@ def euclidean_neighbours(matrix: DataFrame, k: int = 5) -> DataFrame:
 
     d² = ‖a‖² + ‖b‖² − 2·a·b.  Pairs without positive overlap have a·b = 0,
     so among them the nearest have the smallest norms: the k + 1 smallest-norm
-    titles pad every seed, which avoids the all-pairs product.
+    titles pad every seed, which avoids the all-pairs product.  Norms are
+    rounded like the distances, so that titles tied on distance are chosen by name.
     """
     positive = matrix.filter(F.col("rating") > 0)
     dot = pairs.mirror(pairs.pair_dot(positive, "user_id", "title", "rating", left_name="title", right_name="other_title"), "title", "other_title")
     sq = matrix.groupBy("title").agg(F.sum(F.col("rating") * F.col("rating")).alias("sq"))
-    smallest = sq.orderBy(F.col("sq").asc(), F.col("title").asc()).limit(k + 1).agg(F.collect_list("title")).scalar()
+    smallest = sq.orderBy(F.round(F.sqrt("sq"), 6).asc(), F.col("title").asc()).limit(k + 1).agg(F.collect_list("title")).scalar()
     padding = sq.select("title", F.explode(smallest).alias("other_title")).filter(F.col("title") != F.col("other_title"))
     cand = dot.unionByName(padding.withColumn("dot", F.lit(0.0))).groupBy("title", "other_title").agg(F.max("dot").alias("dot"))
     sa = sq.select("title", F.col("sq").alias("_sa"))
@@ -242,18 +243,23 @@ def euclidean_neighbours(matrix: DataFrame, k: int = 5) -> DataFrame:
 
 
 def pair_similarity(pairs_df: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Cosine for given (request_id, title, other_title) pairs; found when both are in the matrix."""
+    """Cosine for given (request_id, title, other_title) pairs; found when both are in the matrix.
+
+    Each distinct pair is scored once, however many requests name it, and the
+    ratings of a very popular title are spread over several tasks.
+    """
     nrm = norms(matrix, "title")
     cells = matrix.filter(F.col("rating") > 0)
-    a = pairs_df.join(cells.select(F.col("title").alias("_t"), "user_id", F.col("rating").alias("_ra")), pairs_df["title"] == F.col("_t"))
+    distinct_pairs = pairs_df.select("title", "other_title").distinct()
+    a = pairs.blocked_join(distinct_pairs, cells.select("title", "user_id", F.col("rating").alias("_ra")), "title", "other_title", "user_id")
     ab = a.join(
         cells.select(F.col("title").alias("other_title"), "user_id", F.col("rating").alias("_rb")),
         ["other_title", "user_id"],
     )
-    dots = ab.groupBy("request_id").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("dot"))
+    dots = ab.groupBy("title", "other_title").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("dot"))
     na = nrm.select(F.col("title"), F.col("norm").alias("_na"))
     nb = nrm.select(F.col("title").alias("other_title"), F.col("norm").alias("_nb"))
-    looked = pairs_df.join(na, "title", "left").join(nb, "other_title", "left").join(dots, "request_id", "left")
+    looked = pairs_df.join(na, "title", "left").join(nb, "other_title", "left").join(dots, ["title", "other_title"], "left")
     found = F.col("_na").isNotNull() & F.col("_nb").isNotNull()
     den = F.col("_na") * F.col("_nb")
     sim = F.when(~found, F.lit(None).cast("double")).when(den == 0, F.lit(0.0)).otherwise(F.coalesce(F.col("dot"), F.lit(0.0)) / den)

@@ -145,18 +145,23 @@ def dense_tfidf(postings: DataFrame, vocabulary: DataFrame, ids: DataFrame, id_c
     index = vocabulary.select("term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("_i"))
     # One number (at most max_features) comes back to the driver to fix the width.
     width = int(vocabulary.count())
-    cells = postings.join(F.broadcast(index), "term").groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "weight"))).alias("_m")
-    )
-    if width == 0:
-        return ids.select(id_col, F.array().cast("array<float>").alias("embedding"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)).cast("float")
-    )
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
-    return ids.select(id_col).join(cells, id_col, "left").select(
-        id_col, F.when(F.col("_m").isNotNull(), dense).otherwise(zeros).alias("embedding")
+    none = F.array().cast("array<struct<_i:int,weight:float>>")
+    weights = postings.join(F.broadcast(index), "term").select(id_col, F.struct("_i", F.col("weight").cast("float").alias("weight")).alias("_w"))
+    cells = weights.groupBy(id_col).agg(F.array_sort(F.collect_list("_w")).alias("_cells"))
+    zero = F.lit(0.0).cast("float")
+    # Each weight follows the zeros since the one before it; the end of the vector closes the last gap.
+    gaps = F.arrays_zip(F.col("_cells").alias("cell"), F.concat(F.array(F.lit(-1)), F.col("_cells._i")).alias("before"))
+    filled = F.flatten(
+        F.transform(
+            gaps,
+            lambda gap: F.concat(
+                F.array_repeat(zero, F.coalesce(gap["cell"]["_i"], F.lit(width)) - gap["before"] - 1),
+                F.when(gap["cell"].isNotNull(), F.array(gap["cell"]["weight"])).otherwise(F.array().cast("array<float>")),
+            ),
+        )
     )
+    rows = ids.select(id_col).join(cells, id_col, "left").withColumn("_cells", F.coalesce("_cells", none))
+    return rows.select(id_col, filled.alias("embedding"))
 
 
 def embed_with_fallback(

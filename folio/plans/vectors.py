@@ -23,12 +23,13 @@ def similar_by_embedding(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest stored vectors to the vector of each content request's book."""
+    """Nearest stored vectors to the vector of each content request's book; each book is searched for once."""
     reqs = requests_of_kind(tables.requests(spark, data_dir), "content", default_k=10)
     vecs = tables.vectors(spark, data_dir)
-    queries = reqs.select("request_id", "book_id", "k").join(vecs, "book_id")
-    found = vops.vector_search(queries.select("request_id", "embedding"), vecs, k=100, dim=DIM)
-    return found.join(queries.select("request_id", "k"), "request_id").filter(F.col("rank") <= F.col("k")).select(
+    wanted = reqs.select("request_id", F.col("book_id").alias("seed_id"), "k")
+    queries = vecs.join(wanted, vecs["book_id"] == wanted["seed_id"], "left_semi").select(F.col("book_id").alias("request_id"), "embedding")
+    found = vops.vector_search(queries, vecs, k=100, dim=DIM).withColumnRenamed("request_id", "seed_id")
+    return found.join(wanted, "seed_id").filter(F.col("rank") <= F.col("k")).select(
         "request_id", "rank", "book_id", "distance"
     )
 
