@@ -1,10 +1,11 @@
-"""The blocked neighbour search against brute force."""
+"""The blocked neighbour search against brute force, and what it sends between tasks."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
+from folio.operators import collaborative as cf
 from folio.operators import vectors as vops
 
 N, DIMS, K = 300, 12, 7
@@ -51,3 +52,10 @@ def test_dense_search_over_several_blocks_equals_brute_force(spark):
     rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(v)], "q long, embedding array<float>")
     found = vops.knn(rows, rows.withColumnRenamed("q", "c"), K, "q", "c", exclude_self=True, block_rows=110)
     assert _found(found) == _expected(-((v[:, None] - v[None]) ** 2).sum(axis=2))
+
+
+def test_scored_title_pairs_are_not_shuffled(spark):
+    cells = [(f"t{i}", f"u{j}", float(x)) for i, row in enumerate(_values()[:40]) for j, x in enumerate(row)]
+    similar = cf.item_similarity(spark.createDataFrame(cells, "title string, user_id string, rating double"))
+    plan = similar._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]
