@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import collaborative as cf
+from folio.operators import tfidf
 from folio.operators import vectors as vops
 
 N, DIMS, K = 300, 12, 7
@@ -59,3 +61,10 @@ def test_scored_title_pairs_are_not_shuffled(spark):
     similar = cf.item_similarity(spark.createDataFrame(cells, "title string, user_id string, rating double"))
     plan = similar._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]
+
+
+def test_terms_are_counted_by_more_tasks_if_texts_are_longer(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "TASK_CHARS", 1000)
+    docs = spark.range(100).select("id", F.repeat(F.lit("word "), 20).alias("text"))
+    held = tfidf.term_rows(docs, "id", "text").groupBy(F.spark_partition_id()).agg(F.countDistinct("id")).collect()
+    assert len(held) > 5 and max(n for _, n in held) < 40
