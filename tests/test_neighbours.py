@@ -63,6 +63,15 @@ def test_scored_title_pairs_are_not_shuffled(spark):
     assert "Exchange" not in plan[: plan.index("FlatMapGroupsInArrow")]
 
 
+def test_rating_vectors_hold_numbers_instead_of_titles(spark):
+    cells = spark.createDataFrame([("a", "u", 5.0), ("b", "u", 3.0), ("b", "v", 0.0), ("a", "w", 2.0)], "title string, user_id string, rating double")
+    vectors = cf.rating_vectors(cells, "user_id", "title")
+    assert dict(vectors.dtypes)["idx"] == "array<bigint>"
+    found = {row["user_id"]: dict(zip(row["idx"], row["val"])) for row in vectors.collect()}
+    assert sorted(found["u"].values()) == [3.0, 5.0] and found["v"] == {}
+    assert list(found["w"].values()) == [2.0] and found["u"][next(iter(found["w"]))] == 5.0
+
+
 def test_terms_are_counted_by_more_tasks_if_texts_are_longer(spark, monkeypatch):
     monkeypatch.setattr(tfidf, "TASK_CHARS", 1000)
     docs = spark.range(100).select("id", F.repeat(F.lit("word "), 20).alias("text"))
