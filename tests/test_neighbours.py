@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,8 +74,22 @@ def test_rating_vectors_hold_numbers_instead_of_titles(spark):
     assert list(found["w"].values()) == [2.0] and found["u"][next(iter(found["w"]))] == 5.0
 
 
+def test_few_queries_do_not_copy_all_candidates_to_many_blocks(spark):
+    ids = spark.range(2000).select("id", F.array(F.lit(1)).alias("idx"), F.array(F.lit(1.0)).alias("val"))
+    found = vops.sparse_topk(ids.withColumnRenamed("id", "q"), ids.withColumnRenamed("id", "c"), 1, "q", "c")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"xxhash64\(.*?, 42\), (\d+)\)", plan) == ["1", "1"]
+
+
 def test_terms_are_counted_by_more_tasks_if_texts_are_longer(spark, monkeypatch):
     monkeypatch.setattr(tfidf, "TASK_CHARS", 1000)
     docs = spark.range(100).select("id", F.repeat(F.lit("word "), 20).alias("text"))
     held = tfidf.term_rows(docs, "id", "text").groupBy(F.spark_partition_id()).agg(F.countDistinct("id")).collect()
     assert len(held) > 5 and max(n for _, n in held) < 40
+
+
+def test_documents_get_their_vectors_once_for_all_searches(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red fox den"), (3, "")], "book_id long, text string")
+    model = tfidf.fit_transform(docs)
+    vectors = model.vectors(docs.select("book_id"))
+    assert model.vectors(docs.select("book_id")) is vectors and vectors.count() == 3
