@@ -58,6 +58,22 @@ def test_dense_search_over_several_blocks_equals_brute_force(spark):
     assert _found(found) == _expected(-((v[:, None] - v[None]) ** 2).sum(axis=2))
 
 
+def test_each_pair_of_blocks_is_searched_by_its_own_task(spark):
+    rows = spark.range(300).select(F.col("id").alias("q"), F.array(F.lit(1)).alias("idx"), F.array(F.lit(1.0)).alias("val"))
+    search = vops._nearest_sparse(1, True, "product")
+    found = vops._search(rows, rows.withColumnRenamed("q", "c"), "q", "c", ["idx", "val"], 100, search, 1)
+    assert len(found.groupBy(F.spark_partition_id()).count().collect()) == 9
+
+
+def test_close_scores_are_ranked_in_full_precision(spark):
+    values = [100.0 + i * 4e-6 for i in range(40)]
+    dense = spark.createDataFrame([(i, [v]) for i, v in enumerate(values)], "c long, embedding array<double>")
+    sparse = dense.select("c", F.array(F.lit(1)).alias("idx"), F.col("embedding").alias("val"))
+    asked = spark.createDataFrame([(0, [1], [1.0], [100.01])], "q long, idx array<int>, val array<double>, embedding array<double>")
+    assert _found(vops.sparse_topk(asked, sparse, 3, "q", "c")) == {0: [39, 38, 37]}
+    assert _found(vops.knn(dense.withColumnRenamed("c", "q"), dense, 1, "q", "c"))[7] == [0]
+
+
 def test_scored_title_pairs_are_not_shuffled(spark):
     cells = [(f"t{i}", f"u{j}", float(x)) for i, row in enumerate(_values()[:40]) for j, x in enumerate(row)]
     similar = cf.item_similarity(spark.createDataFrame(cells, "title string, user_id string, rating double"))
