@@ -161,9 +161,10 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def with_line_numbers(df: DataFrame) -> DataFrame:
     """Add ``line``: the 1-based position of each data row in its file.
 
-    Rows of one file split arrive in order within a task, so a row's line is
-    the number of rows in earlier splits of the file plus its position in
-    its own split.  Only the per-split counts (one row per split) are ranked
+    The part files that a Spark job wrote into one folder count as one file,
+    in the order of their names.  Rows of one file split arrive in order within
+    a task, so a row's line is the number of rows in earlier splits of the file
+    plus its position in its own split.  Only the per-split counts (one row per split) are ranked
     with a window; no global sort of the data is needed, and Spark broadcasts
     the counts only while they are small.
     """
@@ -174,7 +175,8 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     )
     splits = stamped.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.regexp_replace("_file", r"/part-\d{5}-[^/]*$", "")
+    w = Window.partitionBy(whole).orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     out = stamped.join(offsets.select("_file", "_block", "_off", "_first"), ["_file", "_block"])
     line = (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.sources import csv as csv_src
 
@@ -53,3 +54,10 @@ def test_required_columns_and_header_only_files(spark, tmp_path):
     with pytest.raises(ValueError, match="categories"):
         csv_src.read_content(spark, str(path))
     assert csv_src.read_content(spark, _write(tmp_path / "empty.csv", [])).count() == 0
+
+
+def test_lines_are_counted_through_the_parts_of_an_export(spark, tmp_path):
+    rows = spark.range(1, 91, 1, 3).select(F.col("id").alias("User-ID"), F.lit("0123").alias("ISBN"), F.lit("5").alias("Book-Rating"))
+    rows.write.csv(str(tmp_path / "ratings.csv"), header=True, sep=";", quoteAll=True)
+    found = csv_src.read_ratings(spark, str(tmp_path / "ratings.csv")).collect()
+    assert sorted((r.line, int(r.user_id)) for r in found) == [(n, n) for n in range(1, 91)]
